@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from edupanel.functions import codebooks as cb
 from edupanel.functions.text import APPROVED_TEXTS, ENROLLED_TEXTS, first_year, fold, truthy_flag, upper_trim
 from edupanel.operators.aggregates import round_half_even
-from edupanel.session import scratch_path
+from edupanel.session import materialize, scratch_path
 from edupanel.sources import tables as T
 from edupanel.sources.gazetteer import Region, load_region
 from edupanel.sources.sinks import write_by_period, write_table
@@ -79,7 +79,7 @@ def load(spark: SparkSession, root: str) -> tuple[DataFrame, Region]:
 
 def admission_panel(spark: SparkSession, root: str) -> DataFrame:
     raw, region = load(spark, root)
-    return funnel_panel(regional_applications(raw, region))
+    return materialize(funnel_panel(regional_applications(raw, region)))
 
 
 def files_without_year(raw: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from edupanel.functions import codebooks as cb
 from edupanel.functions.text import first_year, fold
 from edupanel.operators import aggregates as agg
-from edupanel.session import scratch_path
+from edupanel.session import materialize, scratch_path
 from edupanel.sources import tables as T
 from edupanel.sources.gazetteer import Region, load_region
 from edupanel.sources.sinks import write_by_period, write_table
@@ -135,8 +135,8 @@ def network_label(code: Column) -> Column:
     return F.coalesce(F.try_element_at(cb.map_literal(cb.NETWORK), code), F.lit(cb.NETWORK_UNKNOWN))
 
 
-def analysis_cohort_frame(curated: DataFrame, region: Region) -> DataFrame:
-    """Region-school participants with display name, network and sector."""
+def analysis_cohort_frame(curated: DataFrame, region: Region, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Region-school participants with display name, network and sector (plus ``extra`` curated columns)."""
     key = fold("no_municipio_esc")
     code = F.coalesce(F.col("tp_dependencia_adm_esc"),
                       F.when(F.col("tp_escola") == 3, F.lit(4)))
@@ -147,7 +147,7 @@ def analysis_cohort_frame(curated: DataFrame, region: Region) -> DataFrame:
               .withColumn("municipio", region.display(key))
               .withColumn("rede", rede)
               .withColumn("setor", F.when(F.col("rede") == "Privada", "Privada").otherwise("Pública")))
-    return cohort.select(*COHORT_COLUMNS)
+    return cohort.select(*COHORT_COLUMNS, *extra)
 
 
 # ---------------------------------------------------------------- loading helpers
@@ -160,9 +160,9 @@ def load_region_of(spark: SparkSession, root: str) -> Region:
     return load_region(T.read_table(spark, root, T.MUNICIPALITIES))
 
 
-def cohort(spark: SparkSession, root: str) -> DataFrame:
+def cohort(spark: SparkSession, root: str, extra: tuple[str, ...] = ()) -> DataFrame:
     region = load_region_of(spark, root)
-    return analysis_cohort_frame(curate_exam_frame(load_raw_exam(spark, root), region), region)
+    return materialize(analysis_cohort_frame(curate_exam_frame(load_raw_exam(spark, root), region), region, extra))
 
 
 def scored(spark: SparkSession, root: str) -> DataFrame:

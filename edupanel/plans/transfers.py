@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from edupanel.functions.money import MONEY, clean_currency, currency_text, dot_decimal_cell, zero_cell
 from edupanel.functions.text import fold, report_name_key, strip_blanks
 from edupanel.operators.windows import forward_fill, running_product
-from edupanel.session import scratch_path
+from edupanel.session import materialize, scratch_path
 from edupanel.sources import reports as R
 from edupanel.sources import tables as T
 from edupanel.sources.gazetteer import Region, load_region
@@ -180,8 +180,8 @@ def transfers_panel(spark: SparkSession, root: str) -> DataFrame:
     factors = deflator_frame(T.read_table(spark, root, T.INFLATION))
     panel = deflate(merge_ledgers(mandatory, voluntary), factors,
                     ("total_obrig", "total_fundeb", "total_voluntario", "total_geral"))
-    return panel.select("municipio", F.col("ano").cast("int"), "total_obrig", "total_fundeb",
-                        "total_voluntario", "total_geral")
+    return materialize(panel.select("municipio", F.col("ano").cast("int"), "total_obrig", "total_fundeb",
+                                    "total_voluntario", "total_geral"))
 
 
 def curate_transfers(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

@@ -47,3 +47,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared checkpoint root for one job run."""
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df):
+    """Cut lineage: write ``df`` to the shared checkpoint folder and continue from the copy.
+
+    Used where a result is reused several times (a cohort feeding many statistics, a panel joined
+    to itself), so the plan stays small and a lost executor recomputes nothing upstream.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
