@@ -315,3 +315,34 @@ def access_band_shares(spark: SparkSession, root: str) -> DataFrame:
     grid = sectors.select("setor", "_total", F.explode(bands).alias("faixa"))
     out = grid.join(counts, ["setor", "faixa"], "left").withColumn("n", F.coalesce("n", F.lit(0)).cast("long"))
     return out.select("setor", "faixa", "n", agg.round_half_even(100.0 * F.col("n") / F.col("_total"), 1).alias("pct"))
+
+
+def refresh_years(spark: SparkSession, raw: DataFrame, region: Region, table_dir: str,
+                  years: tuple[int, ...]) -> None:
+    """Recompute ``years`` with the curation rules and replace only those partitions of
+    ``table_dir/by_year``, then rewrite ``table_dir/all`` from the partitioned table.
+
+    Each step is an overwrite through Spark's commit protocol, so rerunning after a stop gives the
+    same table as one clean run. A chosen year that yields no rows leaves any earlier partition of
+    that year in place (plain Parquet has no partition delete without a catalog).
+    """
+    chosen = raw.filter(exam_year(raw).isin(*years))
+    fresh = curate_exam_frame(chosen, region)
+    write_by_period(fresh, os.path.join(table_dir, "by_year"), "ano")
+    by_year = spark.read.parquet(os.path.join(table_dir, "by_year"))
+    write_table(by_year.select(*CURATED_COLUMNS), os.path.join(table_dir, "all_next"))
+    # The consolidated copy is rewritten from a fresh snapshot, never read and written at once.
+    write_table(spark.read.parquet(os.path.join(table_dir, "all_next")), os.path.join(table_dir, "all"))
+
+
+def refresh_exam_years(spark: SparkSession, root: str, years: tuple[int, ...] = tuple(range(2017, 2023)),
+                       out_dir: str | None = None) -> DataFrame:
+    """Build the curated table, refresh the chosen years in place and report rows per year."""
+    out_dir = out_dir or scratch_path(spark, "exam_refresh")
+    raw = load_raw_exam(spark, root)
+    region = load_region_of(spark, root)
+    write_by_period(curate_exam_frame(raw, region), os.path.join(out_dir, "by_year"), "ano")
+    refresh_years(spark, raw, region, out_dir, years)
+    table = spark.read.parquet(os.path.join(out_dir, "by_year"))
+    return (table.groupBy("ano").agg(F.count(F.lit(1)).alias("participantes"))
+            .select(F.col("ano").cast("int"), "participantes", F.col("ano").isin(*years).alias("refreshed")))

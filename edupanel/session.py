@@ -23,6 +23,7 @@ def build_session(master: str | None = None, app_name: str = "edupanel", **conf:
         builder = builder.master(master)
     settings = dict(_SESSION_DEFAULTS)
     settings["spark.ui.enabled"] = "false"
+    settings["spark.ui.showConsoleProgress"] = "false"
     settings.update(conf)
     for key, value in settings.items():
         builder = builder.config(key, value)

@@ -19,7 +19,12 @@ from pyspark.sql import functions as F
 
 from edupanel.functions.text import first_year, strip_blanks
 
-BOM = F.expr("X'EFBBBF'")
+
+
+def bom() -> Column:
+    """The UTF-8 byte-order mark as a binary literal."""
+    return F.lit(bytearray(b"\xef\xbb\xbf"))
+
 MANDATORY = "mandatory"
 VOLUNTARY = "voluntary"
 MIN_REPORT_YEAR = 2011
@@ -38,7 +43,7 @@ def _contains_any(x: Column, words: tuple[str, ...]) -> Column:
 def profile_files(lines: DataFrame, feed: str) -> DataFrame:
     """One row per file: encoding judged on every line, byte-order mark, delimiter, line count."""
     first = F.col("line_no") == 1
-    has_bom = first & (F.substring("raw", 1, 3) == BOM)
+    has_bom = first & (F.substring("raw", 1, 3) == bom())
     body = F.when(has_bom, F.expr("substring(raw, 4)")).otherwise(F.col("raw"))
     valid = F.expr("is_valid_utf8(cast(_body as string))")
     pipe = first & (F.instr(F.col("raw").cast("string"), "|") > 0)
@@ -60,7 +65,7 @@ def decode_lines(lines: DataFrame, profile: DataFrame | None = None) -> DataFram
     if profile is None:
         return lines.withColumn("text", F.decode("raw", "ISO-8859-1"))
     enc = profile.select("source_file", "encoding")
-    with_bom = (F.col("line_no") == 1) & (F.substring("raw", 1, 3) == BOM)
+    with_bom = (F.col("line_no") == 1) & (F.substring("raw", 1, 3) == bom())
     body = F.when(with_bom, F.expr("substring(raw, 4)")).otherwise(F.col("raw"))
     text = F.when(F.col("encoding") == "UTF-8", F.decode(body, "UTF-8")).otherwise(F.decode("raw", "ISO-8859-1"))
     return lines.join(enc, "source_file", "left").withColumn("text", text).drop("encoding")
