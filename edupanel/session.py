@@ -51,10 +51,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df):
-    """Cut lineage: write ``df`` to the shared checkpoint folder and continue from the copy.
+    """Cut lineage: write ``df`` as a Parquet table in the shared checkpoint folder and continue
+    from the written copy.
 
     Used where a result is reused several times (a cohort feeding many statistics, a panel joined
-    to itself), so the plan stays small and a lost executor recomputes nothing upstream.
+    to itself), so the plan stays small, the result is computed once, and a lost executor
+    recomputes nothing upstream.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
