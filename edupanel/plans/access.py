@@ -86,7 +86,9 @@ def access_classification_report(spark: SparkSession, root: str) -> DataFrame:
                      F.lit(None).cast("double").alias("revocacao"), "f1", "suporte")
     macro = per.agg(F.lit("macro avg").alias("classe"), F.avg("precisao").alias("precisao"),
                     F.avg("revocacao").alias("revocacao"), F.avg("f1").alias("f1"), total.cast("long").alias("suporte"))
-    w = lambda c: (F.sum(F.col(c) * F.col("suporte")) / total).alias(c)
+    def w(c):
+        return (F.sum(F.col(c) * F.col("suporte")) / total).alias(c)
+
     weighted = per.agg(F.lit("weighted avg").alias("classe"), w("precisao"), w("revocacao"), w("f1"),
                        total.cast("long").alias("suporte"))
     return per.unionByName(acc).unionByName(macro).unionByName(weighted)

@@ -20,7 +20,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edupanel.functions.money import MONEY, clean_currency, currency_text, dot_decimal_cell, zero_cell
+from edupanel.functions.money import MONEY, clean_currency, dot_decimal_cell, zero_cell
 from edupanel.functions.text import fold, report_name_key, strip_blanks
 from edupanel.operators.windows import forward_fill, running_product
 from edupanel.session import materialize, scratch_path
@@ -47,7 +47,9 @@ def mandatory_parse(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 def line_amounts(data: DataFrame) -> DataFrame:
     """Amount and fund amount of each data line, under its file's layout."""
-    skip = lambda i: (i == F.col("idx_municipio")) | (i == F.col("idx_tributo"))
+    def skip(i):
+        return (i == F.col("idx_municipio")) | (i == F.col("idx_tributo"))
+
     parts = F.aggregate(
         F.sequence(F.lit(0), F.size("colunas") - 1), F.lit(0).cast(MONEY),
         lambda acc, i: (acc + F.when(skip(i), F.lit(0).cast(MONEY))
@@ -260,5 +262,3 @@ def currency_anomaly_audit(spark: SparkSession, root: str) -> DataFrame:
         F.count_if(zero_cell(F.col("texto"))).alias("zeradas"),
         F.count_if(dot_decimal_cell(F.col("texto"))).alias("ponto_decimal"))
 
-
-__all__ = ["currency_text"]

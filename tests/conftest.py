@@ -34,7 +34,9 @@ def close(a, b, rel=1e-9, abs_=1e-9):
 
 def same_rows(left, right, rel=1e-9, abs_=1e-9):
     """Compare two lists of tuples as bags, with a tolerance on floats."""
-    key = lambda r: tuple((x is None, round(x, 6) if isinstance(x, float) else x) for x in r)
+    def key(r):
+        return tuple((x is None, round(x, 6) if isinstance(x, float) else x) for x in r)
+
     left, right = sorted(left, key=key), sorted(right, key=key)
     if len(left) != len(right):
         return False
