@@ -12,6 +12,13 @@ def fold(id_col: str, folds: int) -> Column:
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % folds
 
 
+def spread_sample(docs: DataFrame, id_col: str = "doc_id", most: int = 2000) -> DataFrame:
+    """Up to ``most`` documents, spread evenly over all of them; documents without number aren't taken."""
+    ids = docs.select(id_col).dropna()
+    chosen = ids.groupBy(F.pmod(F.xxhash64(id_col), F.lit(most)).alias("_bucket")).agg(F.min_by(id_col, F.xxhash64(id_col, F.lit(1))).alias(id_col))
+    return docs.join(F.broadcast(chosen.select(id_col)), id_col, "left_semi")  # `most` numbers
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, text: str = "text", id_col: str = "doc_id", per_label: int = 1500) -> pd.DataFrame:
     """Texts of up to ``per_label`` documents of each label, spread evenly over all labelled ones.
 

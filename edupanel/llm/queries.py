@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from edupanel.llm.byte_bpe import decode_corpus, encode_corpus, read_ranks
 from edupanel.llm.chat_examples import read_learned, read_turns, reply_examples
 from edupanel.llm.embedding_dedup import similar_vectors
-from edupanel.llm.labelled_sample import fold, labelled_sample
+from edupanel.llm.labelled_sample import fold, labelled_sample, spread_sample
 from edupanel.llm.language_id import identify_language, train_language_model
 from edupanel.llm.minhash_dedup import near_duplicates
 from edupanel.llm.packing import pack_documents
@@ -18,6 +18,7 @@ from edupanel.llm.quality_classifier import fit_quality_model, score_quality
 from edupanel.llm.quality_rules import measure_texts, order_rules, passes_all, text_rules
 from edupanel.llm.sharding import balanced_shards
 from edupanel.llm.toxicity import fit_toxicity_model, score_toxicity
+from edupanel.session import materialize
 from edupanel.sources.tables import read_table
 
 #: Documents on which the cost and selectivity of quality rules are measured.
@@ -71,10 +72,7 @@ def document_quality_rules(spark: SparkSession, root: str) -> DataFrame:
     """
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     rules = text_rules()
-    sample = measure_texts(docs.orderBy(F.xxhash64("doc_id")).limit(RULE_SAMPLE)).cache()
-    sample.count()
-    rules = order_rules(sample, rules)
-    sample.unpersist()
+    rules = order_rules(materialize(measure_texts(spread_sample(docs, most=RULE_SAMPLE))), rules)
     failed = (F.col("n_words") < 20) | (F.col("n_repeat_words") * 100 > F.col("n_words") * 30)
     judged = measure_texts(docs).withColumn("base_failed", failed)
     return judged.withColumn("kept", F.when(F.col("base_failed"), False).otherwise(passes_all(rules))).drop("text")
