@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edupanel.llm.text_blocks import blocks, pretoken_offsets, text_bytes, words_between
-from edupanel.session import materialize
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -76,11 +75,15 @@ def _split_block(batch: pa.RecordBatch, buckets: int) -> tuple[np.ndarray, np.nd
     return counts, place[found.indices.to_numpy()], [(int(bucket[a]), words.slice(a, b - a)) for a, b in zip(limits, limits[1:], strict=False)]
 
 
-def encode_corpus(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", id_col: str = "doc_id", block_bytes: int = 16 << 20) -> DataFrame:
+def encode_corpus(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", id_col: str = "doc_id", block_bytes: int = 8 << 20) -> DataFrame:
     """``id`` and ``ids``, the token ids of the whole text, for each document; null texts have none.
 
     Special tokens aren't recognised: their names are ordinary text. Rows stay apart even if they
     repeat an id. Other columns are left out.
+
+    The documents are read twice, once for their words and once for the positions, rather than stored
+    in between. Both readings must give the same rows in the same batches, as files do; write the result of
+    a shuffle first. If they differ, the job fails.
     """
     spark = docs.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -89,15 +92,18 @@ def encode_corpus(docs: DataFrame, ranks: dict[bytes, int], text: str = "text",
     id_type = rows.schema["id"].dataType.simpleString()
     fields = f"block long, bucket int, lengths binary, data binary, owners array<{id_type}>"
 
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def split(batches: Iterator[pa.RecordBatch], positions: bool) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId() << 32
         for k, batch in enumerate(blocks(batches, "text", block_bytes)):
             counts, places, by_bucket = _split_block(batch, buckets)
-            made = [(-1, _pack(counts), _pack(places), batch["id"])]
-            for bucket, words in by_bucket:
-                made.append((bucket, _pack(pc.binary_length(words).to_numpy()), zstandard.compress(b"".join(words.to_pylist()), 3), None))
-            owners = pa.ListArray.from_arrays([0] + [len(batch)] * len(made), batch["id"])
-            columns = [pa.array([part + k] * len(made)), *(pa.array(c, t) for c, t in zip(list(zip(*made, strict=True))[:3], (pa.int32(), pa.binary(), pa.binary()), strict=True)), owners]
+            if positions:
+                made, owned = [(-1, _pack(counts), _pack(places))], len(batch)
+            else:
+                made, owned = [(bucket, _pack(pc.binary_length(words).to_numpy()), zstandard.compress(b"".join(words.to_pylist()), 3)) for bucket, words in by_bucket], 0
+            if not made:
+                continue
+            owners = pa.ListArray.from_arrays([0] + [owned] * len(made), batch["id"])
+            columns = [pa.array([part + k] * len(made)), *(pa.array(c, t) for c, t in zip(zip(*made, strict=True), (pa.int32(), pa.binary(), pa.binary()), strict=True)), owners]
             yield pa.RecordBatch.from_arrays(columns, names=["block", "bucket", "lengths", "data", "owners"])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,15 +125,18 @@ def encode_corpus(docs: DataFrame, ranks: dict[bytes, int], text: str = "text",
         lengths, data = block["lengths"].to_pylist(), block["data"].to_pylist()
         counts, places = _unpack(lengths[0]), _unpack(data[0])
         sizes = np.concatenate([np.zeros(1, np.int64), *map(_unpack, lengths[1:])])
+        if block["bucket"][0].as_py() >= 0 or len(sizes) != places.max(initial=-1) + 2:
+            raise ValueError("the documents came in other batches when they were read again")
         flat = np.concatenate([np.zeros(0, np.int64), *map(_unpack, data[1:])]).astype(np.int32)
         words = pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), pa.array(flat)).take(pa.array(places))
         ends = np.concatenate([[0], np.cumsum(pc.list_value_length(words).to_numpy(zero_copy_only=False), dtype=np.int64)])
         ids = pa.ListArray.from_arrays(pa.array(ends[np.concatenate([[0], np.cumsum(counts)])], pa.int32()), words.flatten())
         return pa.table({"id": block["owners"].combine_chunks().flatten(), "ids": ids})
 
-    stored = materialize(rows.mapInArrow(split, fields))
-    encoded = stored.filter("bucket >= 0").repartition(buckets, "bucket").mapInArrow(encode, fields)
-    return stored.filter("bucket < 0").unionByName(encoded).groupBy("block").applyInArrow(reassemble, f"id {id_type}, ids array<int>")
+    words = rows.mapInArrow(lambda batches: split(batches, False), fields)
+    positions = rows.mapInArrow(lambda batches: split(batches, True), fields)
+    encoded = words.repartition(buckets, "bucket").mapInArrow(encode, fields)
+    return positions.unionByName(encoded).groupBy("block").applyInArrow(reassemble, f"id {id_type}, ids array<int>")
 
 
 def decode_corpus(rows: DataFrame, ranks: dict[bytes, int], ids: str = "ids", decoded: str = "decoded") -> DataFrame:
@@ -143,7 +152,7 @@ def decode_corpus(rows: DataFrame, ranks: dict[bytes, int], ids: str = "ids", de
         for token, rank in sent.value.items():
             token_bytes[rank] = token
         table = pa.array(token_bytes, pa.large_binary())
-        for batch in batches:
+        for batch in blocks(batches, ids, 1 << 20):
             tokens = table.take(batch[ids].flatten())
             if tokens.null_count:
                 raise ValueError("an id is not in the vocabulary")

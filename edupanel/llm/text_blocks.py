@@ -31,11 +31,11 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def blocks(batches: Iterator[pa.RecordBatch], text: str, size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of at most ``size`` bytes of text each, or of one row."""
+def blocks(batches: Iterator[pa.RecordBatch], column: str, size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches whose ``column`` holds at most ``size`` bytes of text or list items, or of one row."""
     for batch in batches:
-        lengths = pc.fill_null(pc.binary_length(batch[text]), 0).to_numpy(zero_copy_only=False)
-        ends, start = np.cumsum(lengths, dtype=np.int64), 0
+        measure = pc.list_value_length if pa.types.is_list(batch[column].type) else pc.binary_length
+        ends, start = np.cumsum(pc.fill_null(measure(batch[column]), 0).to_numpy(zero_copy_only=False), dtype=np.int64), 0
         while start < len(ends):
             done = ends[start - 1] if start else 0
             stop = max(start + 1, int(np.searchsorted(ends, done + size, side="right")))
