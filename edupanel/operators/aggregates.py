@@ -137,7 +137,7 @@ def density_curves(df: DataFrame, key: str, value: str, points: int = 200) -> Da
     """Gaussian kernel density per group on a shared grid of ``points`` over the overall range.
 
     Bandwidth: Silverman's rule ``0.9 * min(sd, iqr / 1.34) * n^(-1/5)`` (the deviation alone when that
-    minimum is 0); groups with fewer than two values are skipped. The kernel sum runs over value
+    minimum is 0); groups with fewer than two values are skipped, and equal values alone have no density (null). The kernel sum runs over value
     counts, so its cost is (distinct values × grid points), exact and independent of row count.
     """
     vals = df.filter(F.col(value).isNotNull())
@@ -154,11 +154,11 @@ def density_curves(df: DataFrame, key: str, value: str, points: int = 200) -> Da
     grid = F.explode(F.sequence(F.lit(1), F.lit(points))).alias("ponto")
     kernel = vc.join(bw, key, "inner").select(key, value, "_cnt", "n", "_h", grid)
     x = lo + (F.col("ponto") - 1) * step
-    u = (x - F.col(value)) / F.col("_h")
+    u = F.try_divide(x - F.col(value), F.col("_h"))
     phi = F.exp(-0.5 * u * u) / math.sqrt(2 * math.pi)
     dens = kernel.groupBy(key, "ponto", "n", "_h").agg(F.sum(F.col("_cnt") * phi).alias("_s"))
     return dens.select(key, F.col("ponto").cast("int").alias("ponto"), x.alias("x"),
-                       (F.col("_s") / (F.col("n") * F.col("_h"))).alias("densidade"))
+                       F.try_divide(F.col("_s"), F.col("n") * F.col("_h")).alias("densidade"))
 
 
 def share_within(counts: DataFrame, group: Sequence[str], n: str = "n", digits: int = 1) -> DataFrame:

@@ -45,15 +45,17 @@ def resolve_aliases(df: DataFrame, aliases: dict[str, tuple[str, ...]] = ALIASES
 
 
 def application_rows(raw: DataFrame) -> DataFrame:
-    """Deduplicated applications with ``ano`` from the file name (null when the name has none)."""
-    return resolve_aliases(raw.dropDuplicates(["application_id"])).withColumn("ano", first_year("source_file"))
+    """Applications as delivered, repeats included, with ``ano`` from the file name (null when the name has none)."""
+    return resolve_aliases(raw).withColumn("ano", first_year("source_file"))
 
 
 def regional_applications(raw: DataFrame, region: Region) -> DataFrame:
     """Application microdata of region applicants in files with a year, with 0/1 flags."""
     key = fold("municipio")
     return (application_rows(raw)
+            # Repeats are removed among the region's rows only, so the rest of the country isn't shuffled.
             .filter(F.col("ano").isNotNull() & region.contains(key))
+            .dropDuplicates(["application_id"])
             .select("application_id", "source_file", "ano",
                     region.display(key).alias("municipio_candidato"),
                     F.col("aprovado_txt").alias("aprovado"), F.col("matricula_txt").alias("matricula"),
@@ -198,7 +200,7 @@ def applicants_per_seat(spark: SparkSession, root: str) -> DataFrame:
     raw = T.read_table(spark, root, T.ADMISSIONS)
     seats = T.read_table(spark, root, T.SEATS)
     # Pre-aggregate applications to one row per offering before the join.
-    apps = (application_rows(raw).filter(F.col("ano").isNotNull())
+    apps = (application_rows(raw).filter(F.col("ano").isNotNull()).dropDuplicates(["application_id"])
             .groupBy("ano", F.col("ies").alias("nome_ies"), upper_trim("curso").alias("_ckey"))
             .agg(F.count(F.lit(1)).alias("_apps")))
     offered = seats.select("ano", "nome_ies", "nome_curso", "vagas", upper_trim("nome_curso").alias("_ckey"))

@@ -34,11 +34,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs write intermediate and curated tables under it, so executors on any node can read them
-    back after a loss. Only when the setting is absent (a single-machine session, as in tests) a
-    fresh local folder is created and registered for the rest of the session.
+    back after a loss. A single-machine session without the setting gets a fresh local folder for the
+    rest of the session; on a cluster the setting is required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+            raise ValueError("spark.checkpoint.dir must name a folder that all nodes share")
         root = tempfile.mkdtemp(prefix="edupanel-")
         spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
