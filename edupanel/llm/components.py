@@ -2,12 +2,24 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edupanel.session import materialize
 
 
+def join_labels(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Give nodes joined by links the smallest of their labels; labels are positions of nodes."""
+    while len(a):
+        low, high = np.minimum(labels[a], labels[b]), np.maximum(labels[a], labels[b])
+        apart = low < high
+        a, b, low, high = a[apart], b[apart], low[apart], high[apart]
+        np.minimum.at(labels, high, low)
+        while (labels != labels[labels]).any():
+            labels[:] = labels[labels]
+
+
 def _state(links: DataFrame) -> tuple:
     return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
 

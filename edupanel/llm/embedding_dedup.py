@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edupanel.llm.components import connected_components
+from edupanel.llm.components import connected_components, join_labels
 from edupanel.session import materialize
 
 #: Vectors in a block, directions that decide which vectors are neighbours, and rows compared at once.
@@ -103,17 +103,6 @@ def linked_pairs(x: np.ndarray, y: np.ndarray, cosine: float) -> Iterator[tuple[
             yield rows + start, columns[found]
 
 
-def _labels(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
-    """Give nodes joined by links the smallest of their labels; labels are positions of nodes."""
-    while len(a):
-        low, high = np.minimum(labels[a], labels[b]), np.maximum(labels[a], labels[b])
-        apart = low < high
-        a, b, low, high = a[apart], b[apart], low[apart], high[apart]
-        np.minimum.at(labels, high, low)
-        while (labels != labels[labels]).any():
-            labels[:] = labels[labels]
-
-
 def _vectors(rows: pa.Array) -> np.ndarray:
     """Unit vectors in double precision."""
     x = np.asarray(rows.flatten().to_numpy(zero_copy_only=False), np.float64).reshape(len(rows), -1)
@@ -180,7 +169,7 @@ def similar_vectors(rows: DataFrame, cosine: float = 0.9, vector: str = "embeddi
             links += np.bincount(a, copies[b], len(x)).astype(np.int64)
             if key[1] != key[2]:
                 links += np.bincount(b, copies[a], len(x)).astype(np.int64)
-            _labels(labels, a, b)
+            join_labels(labels, a, b)
         touched = np.flatnonzero(links)
         return pa.table({"a": first.take(pa.array(touched)), "b": first.take(pa.array(labels[touched])), "links": links[touched]})
 

@@ -7,21 +7,22 @@ gives the order whose minimum is kept. Documents that agree in all coordinates o
 
 from __future__ import annotations
 
-import string
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edupanel.llm.components import connected_components
+from edupanel.llm.components import connected_components, join_labels
 from edupanel.llm.text_blocks import blocks, text_bytes, words_between
 from edupanel.session import materialize
 
 #: Two sets that share 80 % meet in one of the bands but for 3 cases in a million.
 BANDS, ROWS = 24, 4
+#: Sets of a family that are compared at once, and shingles in a matrix.
+CHUNK, COLUMNS = 1024, 4096
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _SPACE = np.isin(np.arange(256), [*range(9, 14), 32])
@@ -107,22 +108,25 @@ def signatures(docs: DataFrame, width: int, text: str = "text", id_col: str = "d
     return rows.mapInArrow(sign, f"id {rows.schema['id'].dataType.simpleString()}, n_shingles long, same binary, bands array<long>")
 
 
-def shingle_set(text: Column, width: int) -> Column:
-    """The distinct shingles of a text as strings, or its whole word sequence if that is shorter."""
-    words = F.filter(F.split(F.translate(text, string.ascii_uppercase, string.ascii_lowercase), r"[\x20\x09-\x0D]+"), lambda w: w != "")
-    last = lambda w: F.greatest(F.size(w) - width + 1, F.lit(1))
-    made = F.transform(F.array(words), lambda w: F.transform(F.sequence(F.lit(1), last(w)), lambda k: F.array_join(F.slice(w, k, width), " ")))
-    return F.array_distinct(F.get(made, F.lit(0)))
-
-
-def _confirm(pairs: DataFrame, docs: DataFrame, width: int, text: str, id_col: str) -> DataFrame:
-    """Adds ``alike``, the part of the shingles of ``a`` and ``b`` together that both have, and ``linked`` is left to the caller."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text).alias("text")).join(wanted, "id")
-    sets = materialize(texts.select("id", shingle_set(F.col("text"), width).alias("set")))
-    both = pairs.join(sets.select(F.col("id").alias("a"), F.col("set").alias("_a")), "a").join(sets.select(F.col("id").alias("b"), F.col("set").alias("_b")), "b")
-    common = F.size(F.array_intersect("_a", "_b"))
-    return both.select("a", "b", common.alias("common"), (F.size("_a") + F.size("_b") - common).alias("union"))
+def shared_shingles(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """The size of the intersection of each set on the left (row) with each one on the right (column)."""
+    if len(left) * len(right) <= 16:
+        return np.array([[len(np.intersect1d(a, b, assume_unique=True)) for b in right] for a in left])
+    common = np.intersect1d(np.concatenate(left), np.concatenate(right))
+    found = np.zeros((len(left), len(right)), np.float32)  # counts up to 2^24 are exact
+    for start in range(0, len(common), COLUMNS):
+        part = common[start : start + COLUMNS]
+        sides = []
+        for sets in (left, right):
+            held = [s[np.searchsorted(s, part[0]) : np.searchsorted(s, part[-1], side="right")] for s in sets]
+            row, value = np.repeat(np.arange(len(sets)), [len(h) for h in held]), np.concatenate(held)
+            column = np.searchsorted(part, value)
+            known = part[column] == value
+            side = np.zeros((len(sets), len(part)), np.float32)
+            side[row[known], column[known]] = 1
+            sides.append(side)
+        found += sides[0] @ sides[1].T
+    return found
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, text: str = "text", id_col: str = "doc_id") -> DataFrame:
@@ -131,31 +135,60 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, text: st
     Returns ``id``, ``n_shingles``, ``component_id`` (the smallest id reached by links) and ``kept`` (true for that
     document), a row for each document. Words are separated by ASCII white space, and A-Z equal a-z. A
     text of fewer than ``width`` words is one shingle; one without words, or null, links with nothing. A
-    document without id isn't linked, is kept and has no component. Rows of one id are one document.
+    document without id isn't linked, is kept and has no component. Rows that repeat an id are compared
+    under that id, each with its own text.
 
-    Equal sets are reduced to one first. In each bucket of a band all members are compared with the
-    smallest one, so a group of copies costs a comparison each. A member that isn't linked to it may be
-    linked to another; distances to the smallest member rule out most of these pairs, since distances
-    of sets obey the triangle inequality, and all others are compared too.
+    Equal sets are reduced to one first. Members of a bucket are tied to its smallest one, which splits
+    the sets into families: every pair of candidates lies within a family. There all pairs are compared on
+    their full sets by matrix products, so no pair is ever a row, and their links leave as a forest. Large
+    families are cut into chunks, and each pair of chunks is a group of its own.
     """
     signed = materialize(signatures(docs, width, text, id_col))
     full = signed.filter("same is not null and id is not null")
-    sets = full.groupBy("same").agg(F.min("id").alias("set_id"), F.any_value("bands").alias("bands"))
-    sets = materialize(sets)
+    sets = materialize(full.groupBy("same").agg(F.min("id").alias("set_id"), F.any_value("bands").alias("bands")))
     entries = sets.select(F.col("set_id").alias("b"), F.posexplode("bands").alias("band", "key")).select("b", F.xxhash64("band", "key").alias("key"))
-    heads = entries.groupBy("key").agg(F.min("b").alias("a"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    members = materialize(entries.join(heads, "key"))
-    first = materialize(_confirm(members.filter("a < b").select("a", "b").distinct(), docs, width, text, id_col))
-    linked = F.col("common") * 100 >= F.col("union") * percent
-    near = first.select("a", "b", (F.col("common") / F.col("union")).alias("alike"), linked.alias("linked"))
-    rest = members.join(near, ["a", "b"]).select("key", "b", "alike", "linked")
-    open_ends = rest.filter(~F.col("linked")).select("key", F.col("b").alias("a"), F.col("alike").alias("alike_a"))
-    reach = 1 - percent / 100 + 1e-9
-    others = open_ends.join(rest, "key").filter((F.abs(F.col("alike") - F.col("alike_a")) <= reach) & (F.col("linked") & (F.col("a") != F.col("b")) | (F.col("a") < F.col("b"))))
-    second = _confirm(materialize(others.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()), docs, width, text, id_col)
-    groups = connected_components(first.filter(linked).select("a", "b").unionByName(second.filter(linked).select("a", "b")))
-    # An id of several rows may stand in several sets; these are then one group as well.
-    named = full.join(sets.select("same", "set_id"), "same").select("id", "n_shingles", "set_id")
-    found = named.join(groups, F.col("set_id") == F.col("node"), "left").select("id", "n_shingles", F.coalesce("component", "set_id").alias("component_id"))
+    heads = entries.groupBy("key").agg(F.min("b").alias("a"), F.count("*").alias("n")).filter("n > 1")
+    families = connected_components(entries.join(heads, "key").select("a", "b"))
+    sizes = families.groupBy("component").agg(F.ceil(F.count("*") / CHUNK).cast("int").alias("chunks"))
+    members = materialize(families.join(sizes, "component"))
+    lots = max(1, members.filter("chunks = 1").count() // CHUNK)
+    chunk = F.pmod(F.xxhash64("node"), F.col("chunks")).cast("int")
+    members = members.select("node", "component", chunk.alias("chunk"), F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("other"), "chunks")
+    small = F.col("chunks") == 1
+    members = members.select(
+        F.col("node").alias("id"),
+        "component",
+        "chunk",
+        F.when(small, F.pmod(F.xxhash64("component"), F.lit(lots))).otherwise(F.xxhash64("component", F.lit(1))).alias("lot"),
+        F.least("chunk", "other").alias("left"),
+        F.greatest("chunk", "other").alias("right"),
+    )
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text).alias("text"))
+    id_type = rows.schema["id"].dataType.simpleString()
+
+    def link(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
+        group = group.sort_by([("component", "ascending"), ("id", "ascending")]).combine_chunks()
+        names, chunks = group["id"].combine_chunks(), group["chunk"].to_numpy()
+        shingles = [s for block in blocks(group.to_batches(), "text") for s in _shingles(block["text"], width)]
+        counts = np.array([len(s) for s in shingles])
+        family = group["component"].combine_chunks().dictionary_encode().indices.to_numpy()
+        labels, touched = np.arange(len(shingles)), np.zeros(len(shingles), bool)
+        limits = [*np.flatnonzero(np.diff(family, prepend=-1)).tolist(), len(family)]
+        for start, stop in zip(limits, limits[1:], strict=False):
+            left, right = (np.flatnonzero(chunks[start:stop] == k.as_py()) + start for k in key[1:])
+            if not len(left) or not len(right):
+                continue
+            both = shared_shingles([shingles[i] for i in left], [shingles[i] for i in right])
+            a, b = np.nonzero(both * 100 >= percent * (counts[left][:, None] + counts[right] - both))
+            a, b = left[a], right[b]
+            join_labels(labels, a[a != b], b[a != b])
+            touched[a[a != b]] = touched[b[a != b]] = True
+        found = np.flatnonzero(touched)
+        return pa.table({"a": names.take(pa.array(found)), "b": names.take(pa.array(labels[found]))})
+
+    # A merge join at every size: the members grow with the documents, so they are never broadcast.
+    groups = connected_components(rows.join(members.hint("merge"), "id").groupBy("lot", "left", "right").applyInArrow(link, f"a {id_type}, b {id_type}"))
+    found = full.join(sets.select("same", "set_id"), "same").join(groups, F.col("set_id") == F.col("node"), "left")
+    found = found.select("id", "n_shingles", F.coalesce("component", "set_id").alias("component_id"))
     alone = signed.filter("same is null or id is null").select("id", "n_shingles", F.col("id").alias("component_id"))
     return found.unionByName(alone).withColumn("kept", F.col("id").eqNullSafe(F.col("component_id")))

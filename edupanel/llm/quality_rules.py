@@ -72,7 +72,7 @@ def text_rules(text: str = "text") -> list[Rule]:
     whole, words = F.coalesce(F.col(text), F.lit("")), F.col("n_words")
     count = lambda pattern: F.regexp_count(whole, F.lit(pattern))
     return [
-        Rule("word length", ~(F.col("word_chars") / words).between(2, 15)),
+        Rule("word length", ~F.try_divide("word_chars", words).between(2, 15)),
         Rule("symbols", F.col("n_symbols") * 10 > words * 2),
         Rule("repeated lines", F.col("n_dup_lines") * 10 > F.size(F.split(whole, "\n")) * 3),
         Rule("capitals", count(r"\p{Lu}") * 2 > F.col("word_chars")),
