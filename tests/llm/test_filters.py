@@ -72,10 +72,10 @@ def test_sample_is_bounded_and_stands_for_all(spark):
 
 def test_text_measures(spark):
     window = "a b c d e f g h"
-    rows = [(1, f"{window}\nx\n{window}\nx\n \n"), (2, None), (3, "\u00e9#*  |\x0bz"), (4, "w " * 10)]
+    rows = [(1, f"{window}\nx\n{window}\nx\n \n"), (2, None), (3, "\u00e9#*  \u00a0|\x0bz"), (4, "w " * 10)]
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("n_words", F.lit("clash"))
     found = {r.doc_id: (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) for r in measure_texts(docs).collect()}
-    assert found == {1: (18, 18, 0, 2, 18), 2: (0, 0, 0, 0, 0), 3: (3, 5, 3, 0, 0), 4: (10, 10, 0, 0, 10)}
+    assert found == {1: (18, 18, 0, 2, 18), 2: (0, 0, 0, 0, 0), 3: (3, 6, 3, 0, 0), 4: (10, 10, 0, 0, 10)}
 
 
 def test_rule_order_changes_no_verdict(spark):
