@@ -14,6 +14,7 @@ test is a literal hash set; the only shuffle is the final de-duplication on the
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -238,6 +239,32 @@ def score_central_tendency(spark: SparkSession, root: str) -> DataFrame:
     return med.select(mean.alias("media"), "mediana", mode.alias("moda"))
 
 
+def slice_by(rows: DataFrame, networks: Iterable[str] | None = None, year: int | None = None) -> DataFrame:
+    """Rows of the chosen networks and year. None keeps all; an empty choice of networks keeps no rows."""
+    if networks is not None:
+        rows = rows.filter(F.col("rede").isin(*networks))
+    return rows if year is None else rows.filter(F.col("ano") == year)
+
+
+def score_summary_frame(scores: DataFrame) -> DataFrame:
+    """Mean, median and mode for each network and year, for all networks ("Todas") and all years ("Todos")."""
+    keys = ["rede", "ano"]
+    chosen = (scores.select(F.explode(F.array("rede", F.lit("Todas"))).alias("rede"), "ano", "nota_media_obj")
+              .select("rede", F.explode(F.array(F.col("ano").cast("string"), F.lit("Todos"))).alias("ano"), "nota_media_obj"))
+    counts = materialize(agg.value_counts(chosen, keys, "nota_media_obj"))
+    medians = agg.exact_quantiles(chosen, keys, "nota_media_obj", {"mediana": 0.5}, counts)
+    means = counts.groupBy(*keys).agg((F.sum(F.col("nota_media_obj") * F.col("_cnt")) / F.sum("_cnt")).alias("media"))
+    modes = (counts.groupBy(*keys, F.rint("nota_media_obj").alias("_r")).agg(F.sum("_cnt").alias("_c"))
+             .groupBy(*keys).agg(F.max_by("_r", F.struct(F.col("_c"), -F.col("_r"))).alias("moda")))
+    return medians.join(means, keys).join(modes, keys).select(*keys, "n", "media", "mediana", "moda")
+
+
+def score_summary_by_filter(spark: SparkSession, root: str, networks: Iterable[str] | None = cb.NETWORKS,
+                            year: int | None = None) -> DataFrame:
+    """Central tendency of the objective score for every choice of network and year."""
+    return score_summary_frame(slice_by(scored(spark, root), networks, year))
+
+
 def score_box_stats(spark: SparkSession, root: str) -> DataFrame:
     out = agg.box_stats(scored(spark, root), ["ano", "rede"], "nota_media_obj")
     return out.select("ano", "rede", "n", "q1", "mediana", "q3", "bigode_inf", "bigode_sup", "outliers")

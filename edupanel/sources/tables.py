@@ -17,6 +17,7 @@ GRANTS = "grant_lines"
 INFLATION = "inflation_monthly"
 MUNICIPALITIES = "municipalities"
 SEATS = "course_seats"
+REGISTRATIONS = "application_registrations"
 
 
 def table_path(root: str, name: str) -> str:
