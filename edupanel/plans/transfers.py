@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edupanel.functions.money import MONEY, clean_currency, dot_decimal_cell, zero_cell
@@ -31,18 +31,21 @@ from edupanel.sources.sinks import write_table
 
 BASE_YEAR, BASE_MONTH = 2024, 12
 WIDE_YEARS = tuple(range(2011, 2026))
+MONTHS = ("JANEIRO", "FEVEREIRO", "MARCO", "ABRIL", "MAIO", "JUNHO", "JULHO", "AGOSTO", "SETEMBRO", "OUTUBRO", "NOVEMBRO",
+          "DEZEMBRO")
 
 
 # ---------------------------------------------------------------- mandatory reports
 
-def mandatory_parse(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    lines = T.read_table(spark, root, T.TRANSFERS)
-    profile = R.profile_files(lines, R.MANDATORY)
-    decoded = R.decode_lines(lines, profile)
-    headers = R.locate_mandatory_headers(decoded)
-    layouts = R.file_layouts(decoded, headers)
-    return {"profile": profile, "decoded": decoded, "headers": headers, "layouts": layouts,
-            "data": R.data_lines(decoded, layouts)}
+def mandatory_files(spark: SparkSession, root: str) -> DataFrame:
+    """One row per report file, from one pass over all lines."""
+    return materialize(R.mandatory_files(T.read_table(spark, root, T.TRANSFERS)))
+
+
+def mandatory_data(spark: SparkSession, root: str, files: DataFrame | None = None) -> DataFrame:
+    """Data lines of the usable report files."""
+    files = mandatory_files(spark, root) if files is None else files
+    return R.data_lines(T.read_table(spark, root, T.TRANSFERS), R.file_layouts(files))
 
 
 def line_amounts(data: DataFrame) -> DataFrame:
@@ -79,22 +82,20 @@ def _load_region(spark: SparkSession, root: str) -> Region:
 
 
 def mandatory_transfer_totals(spark: SparkSession, root: str) -> DataFrame:
-    out = mandatory_totals_frame(mandatory_parse(spark, root)["data"], _load_region(spark, root))
+    out = mandatory_totals_frame(mandatory_data(spark, root), _load_region(spark, root))
     return out.select("municipio", "ano", F.col("total_obrig").cast("double"), F.col("total_fundeb").cast("double"))
 
 
 # ---------------------------------------------------------------- voluntary grants
 
-def voluntary_parse(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+def voluntary_data(spark: SparkSession, root: str) -> DataFrame:
+    """Data lines of the grant listings."""
     lines = T.read_table(spark, root, T.GRANTS)
-    decoded = R.decode_lines(lines)
-    headers = R.locate_marker_headers(decoded)
-    layouts = R.file_layouts(decoded, headers)
-    layouts = layouts.withColumns({
+    layouts = R.file_layouts(R.marker_files(lines)).withColumns({
         "idx_favorecido": R.first_index(F.col("colunas"), lambda x: x == "FAVORECIDO"),
         "idx_total_exato": R.first_index(F.col("colunas"), lambda x: x == "TOTAL"),
     })
-    return {"decoded": decoded, "headers": headers, "layouts": layouts, "data": R.data_lines(decoded, layouts)}
+    return R.data_lines(lines, layouts)
 
 
 def beneficiaries(data: DataFrame, region: Region) -> DataFrame:
@@ -112,12 +113,12 @@ def voluntary_totals_frame(data: DataFrame, region: Region) -> DataFrame:
 
 
 def voluntary_transfer_totals(spark: SparkSession, root: str) -> DataFrame:
-    out = voluntary_totals_frame(voluntary_parse(spark, root)["data"], _load_region(spark, root))
+    out = voluntary_totals_frame(voluntary_data(spark, root), _load_region(spark, root))
     return out.select("municipio", "ano", F.col("total_voluntario").cast("double"))
 
 
 def extract_beneficiary_municipality(spark: SparkSession, root: str) -> DataFrame:
-    rows = beneficiaries(voluntary_parse(spark, root)["data"], _load_region(spark, root))
+    rows = beneficiaries(voluntary_data(spark, root), _load_region(spark, root))
     return rows.select("line_id", "favorecido", "municipio")
 
 
@@ -175,10 +176,10 @@ def deflate(panel: DataFrame, factors: DataFrame, amounts: tuple[str, ...]) -> D
     return joined.withColumns({a: F.col(a).cast("double") * f for a in amounts}).drop("fator")
 
 
-def transfers_panel(spark: SparkSession, root: str) -> DataFrame:
+def transfers_panel(spark: SparkSession, root: str, files: DataFrame | None = None) -> DataFrame:
     region = _load_region(spark, root)
-    mandatory = mandatory_totals_frame(mandatory_parse(spark, root)["data"], region)
-    voluntary = voluntary_totals_frame(voluntary_parse(spark, root)["data"], region)
+    mandatory = mandatory_totals_frame(mandatory_data(spark, root, files), region)
+    voluntary = voluntary_totals_frame(voluntary_data(spark, root), region)
     factors = deflator_frame(T.read_table(spark, root, T.INFLATION))
     panel = deflate(merge_ledgers(mandatory, voluntary), factors,
                     ("total_obrig", "total_fundeb", "total_voluntario", "total_geral"))
@@ -189,12 +190,49 @@ def transfers_panel(spark: SparkSession, root: str) -> DataFrame:
 def curate_transfers(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Write the real-terms panel and the report of skipped report files; return the panel."""
     out_dir = out_dir or scratch_path(spark, "transfers_curated")
-    write_table(transfers_panel(spark, root), os.path.join(out_dir, "panel"))
-    headers = mandatory_parse(spark, root)["headers"]
-    write_table(headers.filter(F.col("motivo").isNotNull()), os.path.join(out_dir, "skipped_files"))
+    files = mandatory_files(spark, root)
+    write_table(transfers_panel(spark, root, files), os.path.join(out_dir, "panel"))
+    skipped = files.filter(F.col("motivo").isNotNull()).drop("encoding", "header")
+    write_table(skipped, os.path.join(out_dir, "skipped_files"))
     return spark.read.parquet(os.path.join(out_dir, "panel"))
 
 
+def monthly_layouts(layouts: DataFrame) -> DataFrame:
+    """File layouts with the places of the twelve months, or of the date and value columns."""
+    def place(name: str) -> Column:
+        return R.first_index(F.col("colunas"), lambda x: fold(x) == name)
+
+    return layouts.withColumns({"idx_meses": F.array(*[place(m) for m in MONTHS]), "idx_data": place("DATA"), "idx_valor": place("VALOR")})
+
+
+def monthly_amounts_frame(data: DataFrame, region: Region) -> DataFrame:
+    """Nominal amounts per region municipality and month, from month columns or from dated lines."""
+    rows = municipality_filled(data).withColumn("municipio", report_name_key(F.col("_muni"))).filter(region.contains(F.col("municipio")))
+    by_column = F.transform("idx_meses", lambda idx, i: F.struct((i + 1).alias("mes"), clean_currency(R.cell_at(idx)).alias("_amount")))
+    month = F.regexp_extract(strip_blanks(R.cell_at(F.col("idx_data"))), r"^(0[1-9]|1[0-2])/\d{4}$", 1)
+    dated = F.when(month != "", F.array(F.struct(month.try_cast("int").alias("mes"), clean_currency(R.cell_at(F.col("idx_valor"))).alias("_amount"))))
+    given = F.when(F.exists("idx_meses", lambda idx: idx >= 0), by_column).otherwise(dated)
+    return rows.select("municipio", "ano", F.inline(given)).groupBy("municipio", "ano", "mes").agg(F.sum("_amount").alias("valor_nominal"))
+
+
+def deflate_months(amounts: DataFrame, levels: DataFrame) -> DataFrame:
+    """Amounts at the prices of the base month; months after it, or without a level, stay nominal."""
+    base = levels.filter((F.col("ano") == BASE_YEAR) & (F.col("mes") == BASE_MONTH)).select(F.max("nivel")).scalar()
+    past = F.col("ano") * 12 + F.col("mes") <= BASE_YEAR * 12 + BASE_MONTH
+    factors = levels.filter(past).groupBy("ano", "mes").agg((base / F.max("nivel")).alias("_factor"))
+    nominal = F.col("valor_nominal").cast("double")
+    # One factor for each month of the calendar: broadcast.
+    return amounts.join(F.broadcast(factors), ["ano", "mes"], "left").select(
+        "municipio", "ano", "mes", nominal.alias("valor_nominal"), (nominal * F.coalesce("_factor", F.lit(1.0))).alias("valor_real"))
+
+
+def monthly_transfer_series(spark: SparkSession, root: str) -> DataFrame:
+    """Mandatory transfers month by month, each deflated by its own price level."""
+    layouts = monthly_layouts(R.file_layouts(mandatory_files(spark, root)))
+    amounts = monthly_amounts_frame(R.data_lines(T.read_table(spark, root, T.TRANSFERS), layouts), _load_region(spark, root))
+    return deflate_months(amounts, price_levels_frame(T.read_table(spark, root, T.INFLATION)))
+
+
 def transfers_by_year_wide(spark: SparkSession, root: str) -> DataFrame:
     panel = transfers_panel(spark, root)
     wide = panel.groupBy("municipio").pivot("ano", list(WIDE_YEARS)).agg(F.first("total_geral"))
@@ -229,13 +267,13 @@ def profile_delimiters(spark: SparkSession, root: str) -> DataFrame:
 
 
 def locate_report_headers(spark: SparkSession, root: str) -> DataFrame:
-    mandatory = mandatory_parse(spark, root)["headers"]
-    voluntary = voluntary_parse(spark, root)["headers"]
-    return mandatory.unionByName(voluntary)
+    found = R.mandatory_files(T.read_table(spark, root, T.TRANSFERS)).unionByName(
+        R.marker_files(T.read_table(spark, root, T.GRANTS)))
+    return found.drop("encoding", "header")
 
 
 def standardize_report_names(spark: SparkSession, root: str) -> DataFrame:
-    data = mandatory_parse(spark, root)["data"]
+    data = mandatory_data(spark, root)
     first = F.try_element_at(F.col("cells"), F.lit(1))
     raw = data.select(first.alias("raw")).filter(F.col("raw").isNotNull() & (strip_blanks(F.col("raw")) != ""))
     return raw.distinct().select("raw", report_name_key(F.col("raw")).alias("chave"))
@@ -251,12 +289,12 @@ def amount_cells(data: DataFrame) -> DataFrame:
 
 
 def clean_currency_cells(spark: SparkSession, root: str) -> DataFrame:
-    cells = amount_cells(mandatory_parse(spark, root)["data"])
+    cells = amount_cells(mandatory_data(spark, root))
     return cells.select("line_id", "coluna", "texto", clean_currency(F.col("texto")).cast("double").alias("valor"))
 
 
 def currency_anomaly_audit(spark: SparkSession, root: str) -> DataFrame:
-    cells = amount_cells(mandatory_parse(spark, root)["data"])
+    cells = amount_cells(mandatory_data(spark, root))
     return cells.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("celulas"),
         F.count_if(zero_cell(F.col("texto"))).alias("zeradas"),
