@@ -25,7 +25,7 @@ from edupanel.operators import aggregates as agg
 from edupanel.session import materialize, scratch_path
 from edupanel.sources import tables as T
 from edupanel.sources.gazetteer import Region, load_region
-from edupanel.sources.sinks import write_by_period, write_table
+from edupanel.sources.sinks import replace_periods, write_by_period, write_table
 
 YEARS = (2013, 2022)
 SCORES = ("nu_nota_cn", "nu_nota_ch", "nu_nota_lc", "nu_nota_mt")
@@ -350,12 +350,11 @@ def refresh_years(spark: SparkSession, raw: DataFrame, region: Region, table_dir
     ``table_dir/by_year``, then rewrite ``table_dir/all`` from the partitioned table.
 
     Each step is an overwrite through Spark's commit protocol, so rerunning after a stop gives the
-    same table as one clean run. A chosen year that yields no rows leaves any earlier partition of
-    that year in place (plain Parquet has no partition delete without a catalog).
+    same table as one clean run. A chosen year that yields no rows has none in the table either.
     """
     chosen = raw.filter(exam_year(raw).isin(*years))
     fresh = curate_exam_frame(chosen, region)
-    write_by_period(fresh, os.path.join(table_dir, "by_year"), "ano")
+    replace_periods(fresh, os.path.join(table_dir, "by_year"), years)
     by_year = spark.read.parquet(os.path.join(table_dir, "by_year"))
     write_table(by_year.select(*CURATED_COLUMNS), os.path.join(table_dir, "all_next"))
     # The consolidated copy is rewritten from a fresh snapshot, never read and written at once.

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from edupanel.functions.text import first_year
 from edupanel.plans import admissions as adm
 from edupanel.sources.gazetteer import Region
-from edupanel.sources.sinks import write_by_period
+from edupanel.sources.sinks import replace_periods
 from edupanel.streaming.landing import run_landing_job
 
 
@@ -30,7 +30,7 @@ def ingest_admission_stream(spark: SparkSession, landing: str, schema: StructTyp
 
     def rebuild(bronze: DataFrame, years: list[int]) -> None:
         rows = bronze.filter(F.col("_year").isin(*years)).drop("_year", "batch")
-        write_by_period(adm.funnel_panel(adm.regional_applications(rows, region)), panel_dir(state_dir), "ano")
+        replace_periods(adm.funnel_panel(adm.regional_applications(rows, region)), panel_dir(state_dir), years)
 
     run_landing_job(spark, landing, schema, state_dir, year_of, rebuild, files_per_batch, available_now)
 

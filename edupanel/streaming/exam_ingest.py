@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from edupanel.plans import exam
 from edupanel.sources.gazetteer import Region
-from edupanel.sources.sinks import write_by_period
+from edupanel.sources.sinks import replace_periods
 from edupanel.streaming.landing import run_landing_job
 
 
@@ -30,7 +30,7 @@ def ingest_exam_stream(spark: SparkSession, landing: str, schema: StructType, re
 
     def rebuild(bronze: DataFrame, years: list[int]) -> None:
         rows = bronze.filter(F.col("_year").isin(*years)).drop("_year", "batch")
-        write_by_period(exam.curate_exam_frame(rows, region), curated_dir(state_dir), "ano")
+        replace_periods(exam.curate_exam_frame(rows, region), curated_dir(state_dir), years)
 
     run_landing_job(spark, landing, schema, state_dir, year_of, rebuild, files_per_batch, available_now)
 

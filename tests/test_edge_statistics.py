@@ -7,7 +7,7 @@ import pytest
 from edupanel.operators import stats
 from edupanel.operators.aggregates import density_curves
 from edupanel.plans import modelling
-from edupanel.sources.sinks import write_by_period
+from edupanel.sources.sinks import replace_periods, write_by_period
 
 
 def test_density_of_equal_values_is_null(spark):
@@ -39,3 +39,11 @@ def test_periods_are_replaced_alone(spark, tmp_path):
     write_by_period(spark.createDataFrame([(2020, 1), (2021, 2)], "ano int, n int"), path)
     write_by_period(spark.createDataFrame([(2021, 3)], "ano int, n int"), path)
     assert sorted(map(tuple, spark.read.parquet(path).select("ano", "n").collect())) == [(2020, 1), (2021, 3)]
+
+
+def test_recomputed_period_without_rows_is_emptied(spark, tmp_path):
+    path = str(tmp_path / "table")
+    write_by_period(spark.createDataFrame([(2020, 1), (2021, 2), (2022, 3)], "ano int, n int"), path)
+    for _ in range(2):  # a rerun changes nothing
+        replace_periods(spark.createDataFrame([(2021, 4)], "ano int, n int"), path, [2020, 2021, 2023])
+        assert sorted(map(tuple, spark.read.parquet(path).select("ano", "n").collect())) == [(2021, 4), (2022, 3)]
