@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from edupanel.llm.byte_bpe import read_ranks
 from edupanel.llm.labelled_sample import fold, labelled_sample
-from edupanel.llm.language_id import UNKNOWN, identify_language, train_language_model
+from edupanel.llm.language_id import identify_language, train_language_model
 from edupanel.llm.minhash_dedup import near_duplicates
 from edupanel.llm.packing import pack_documents
 from edupanel.llm.quality_classifier import fit_quality_model, score_quality
@@ -32,9 +32,9 @@ def good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 
 def documents_in_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents whose language can be told; those without any text in letters go."""
+    """Documents in a language that labelled documents have; other languages, code and random letters go."""
     found = identify_language(docs, train_language_model(docs))
-    return found.filter(F.col("lang_pred") != UNKNOWN).select(docs.columns)
+    return found.filter("lang_known").select(docs.columns)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -69,6 +69,11 @@ def _byte_classes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return found, lead[kind == SPACE]
 
 
+def byte_classes(data: np.ndarray) -> np.ndarray:
+    """The class of the character that each byte of a UTF-8 text belongs to."""
+    return _byte_classes(data)[0]
+
+
 def pretoken_offsets(data: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """Where the pre-tokens of byte-level BPE begin, and the end of the bytes.
 
