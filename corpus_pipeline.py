@@ -32,9 +32,14 @@ def good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 
 def documents_in_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents in a language that labelled documents have; other languages, code and random letters go."""
-    found = identify_language(docs, train_language_model(docs))
-    return found.filter("lang_known").select(docs.columns)
+    """Documents in a language that labelled documents have; other languages, code and random letters go.
+
+    Where no document has a language label, all that have letters stay.
+    """
+    model = train_language_model(docs)
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    return identify_language(docs, model).filter("lang_known").select(docs.columns)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

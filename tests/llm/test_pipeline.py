@@ -30,3 +30,9 @@ def test_only_known_languages_stay(spark):
     ]
     docs = spark.createDataFrame(clean + [(100 + k, t, None) for k, t in enumerate(other)], "doc_id long, text string, lang string")
     assert sorted(r.doc_id for r in documents_in_known_languages(spark, docs, "").collect()) == [r[0] for r in clean]
+
+
+def test_without_language_labels_all_letters_stay(spark):
+    rows = [(1, "The river", None), (2, "漢字", None), (3, "12 345 !?", None), (4, "", None), (5, None, None), (None, "é", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in documents_in_known_languages(spark, docs, "").collect()} == {1, 2, None}
