@@ -43,9 +43,15 @@ def documents_in_known_languages(spark: SparkSession, docs: DataFrame, root: str
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest number."""
-    dropped = near_duplicates(docs).filter("not kept").select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near duplicates, the one with the smallest ``doc_id``.
+
+    Rows are told apart by a number of their own, as a ``doc_id`` may be missing or repeated.
+    """
+    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()))
+    found = near_duplicates(rows, id_col="_row").select(F.col("id").alias("_row"), "component_id")
+    found = materialize(found.join(rows.select("_row", "doc_id"), "_row"))
+    first = found.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"].alias("_row"))
+    return rows.join(found.join(first, "_row", "left_anti").select("_row"), "_row", "left_anti").select(docs.columns)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

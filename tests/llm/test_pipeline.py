@@ -2,7 +2,7 @@
 
 import random
 
-from corpus_pipeline import documents_in_known_languages
+from corpus_pipeline import distinct_documents, documents_in_known_languages
 
 WORDS = {
     "en": "the children walked along river and thought about what they would say to their mother when evening came".split(),
@@ -36,3 +36,10 @@ def test_without_language_labels_all_letters_stay(spark):
     rows = [(1, "The river", None), (2, "漢字", None), (3, "12 345 !?", None), (4, "", None), (5, None, None), (None, "é", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     assert {r.doc_id for r in documents_in_known_languages(spark, docs, "").collect()} == {1, 2, None}
+
+
+def test_near_duplicates_go_by_row(spark):
+    copied, other, third = (sentence("en", k) for k in (1, 2, 3))
+    rows = [(7, copied), (7, other), (3, copied), (5, third), (5, third), (None, third), (None, sentence("fr", 4)), (None, sentence("fr", 4)), (8, None), (8, None)]
+    kept = distinct_documents(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(7, other), (3, copied), (5, third), (None, sentence("fr", 4)), (8, None), (8, None)], key=str)
