@@ -80,9 +80,23 @@ def _automaton(text: np.ndarray, n_symbols: int) -> tuple[np.ndarray, int]:
     return table, n
 
 
+def _equal_shares(texts: list[str], size: int) -> bytes:
+    """The beginnings of all texts in at most ``size`` bytes; what short texts leave over goes to the longer ones."""
+    parts = [t.lower().encode() + b"\n" for t in texts if t]
+    share = left = size
+    for k, length in enumerate(sorted(map(len, parts))):
+        share = left // (len(parts) - k)
+        if length > share:
+            break
+        left -= length
+    else:
+        share = size
+    return b"".join(p[:share] for p in parts)
+
+
 def fit_language_model(texts: dict[str, list[str]], text_bytes_each: int = 32 << 10) -> LanguageModel:
-    """Build the automata, each from at most ``text_bytes_each`` bytes of its language's texts."""
-    joined = {k: "\n".join(v).lower().encode()[:text_bytes_each] for k, v in sorted(texts.items()) if any(v)}
+    """Build the automata, each from at most ``text_bytes_each`` bytes, dealt out evenly to its language's texts."""
+    joined = {k: _equal_shares(v, text_bytes_each) for k, v in sorted(texts.items()) if any(v)}
     letters = {b for t in joined.values() for b in t if b >= 0x80 or chr(b).isalpha()}
     symbols = np.full(256, GAP, np.uint8)
     symbols[sorted(letters)] = np.arange(len(letters)) + GAP + 1

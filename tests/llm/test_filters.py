@@ -35,6 +35,13 @@ def test_language_of_whole_texts(spark):
     assert all(0.5 <= r.lang_score <= 1 for r in found)
 
 
+def test_language_is_learned_from_all_texts(spark):
+    long = "the river " * 5000  # alone more than an automaton holds
+    model = fit_language_model({"en": [long, ENGLISH], "fr": [FRENCH]})
+    found = identify_language(spark.createDataFrame([(1, ENGLISH)], "doc_id long, text string"), model).first()
+    assert found.lang_pred == "en" and found.lang_bits * len(ENGLISH) == pytest.approx(model.bits[0])  # a single phrase
+
+
 def test_language_of_odd_rows(spark):
     model = fit_language_model({"en": [ENGLISH], "fr": [FRENCH]})
     found = identify_language(odd_docs(spark), model)
