@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from edupanel.llm.byte_bpe import decode_corpus, encode_corpus, read_ranks
@@ -14,10 +15,13 @@ from edupanel.llm.labelled_sample import fold, labelled_sample, spread_sample
 from edupanel.llm.language_id import identify_language, train_language_model
 from edupanel.llm.minhash_dedup import near_duplicates
 from edupanel.llm.packing import pack_documents
+from edupanel.llm.periodic_runs import collapse_runs
 from edupanel.llm.quality_classifier import fit_quality_model, score_quality
 from edupanel.llm.quality_rules import measure_texts, order_rules, passes_all, text_rules
 from edupanel.llm.sharding import balanced_shards
+from edupanel.llm.source_mix import mix_sources
 from edupanel.llm.toxicity import fit_toxicity_model, score_toxicity
+from edupanel.llm.vector_codes import compress_vectors
 from edupanel.session import materialize
 from edupanel.sources.tables import read_table
 
@@ -122,3 +126,44 @@ def document_tokens(spark: SparkSession, root: str, tokenizers: str | None = Non
     decoded = decode_corpus(encode_corpus(read_table(spark, root, "documents"), ranks), ranks)
     ids = F.array_join(F.col("ids").cast("array<string>"), " ")
     return decoded.select(F.col("id").alias("doc_id"), F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def embedding_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Eight-byte codes of all embeddings, with their error, the error of all vectors of their label and a digest of the codebooks."""
+    codes, codebooks = compress_vectors(read_table(spark, root, "embeddings").select("vec_id", "label", "embedding"))
+    codes = materialize(codes)
+    of_label = codes.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel())).encode()).hexdigest()
+    joined = codes.join(of_label, F.col("label").eqNullSafe(F.col("_label")))
+    return joined.select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of each document go into a mix half as large again as the corpus, none more than twice.
+
+    Sources, in the order of their names and the missing one last, weigh 3, 1 and 2 in turn.
+    """
+    words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+    sizes = materialize(read_table(spark, root, "documents").select("doc_id", "source", words.alias("size")))
+    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))  # one row for each source
+    weights = sizes.select("source").distinct().withColumn("weight", F.get(F.array(F.lit(3), F.lit(1), F.lit(2)), (place - 1) % 3))
+    return mix_sources(sizes, weights, share=1.5, most_epochs=2).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Repeated passages of every text: how many, the one with most periods, and digests of all of them and of the collapsed text."""
+    found = collapse_runs(docs.select("doc_id", "text"))
+    # Runs come by start and period, so the first of equals stays.
+    periods = lambda a, b: a["length"] * b["period"] > b["length"] * a["period"]
+    best = F.aggregate("runs", F.get("runs", F.lit(0)), lambda best, run: F.when(periods(run, best), run).otherwise(best))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    return found.withColumn("_best", best).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "_best.start",
+        "_best.length",
+        "_best.period",
+        F.expr("1000 * _best.length div _best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
