@@ -18,6 +18,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from edupanel.session import materialize
+
 TWO_POW_32 = 4294967296.0
 
 
@@ -39,29 +41,28 @@ def split_stratified(df: DataFrame, label: str, keys: Sequence[str], tiebreak: s
                      seed: int = 42, out: str = "conjunto", bucket_bits: int = 16) -> DataFrame:
     """Per class, the first ``ceil(test * class size)`` rows in (hash, tiebreak) order are 'teste'.
 
-    A window over a whole class would put the class in one task. Instead hashes are bucketed by
-    their top ``bucket_bits`` bits; bucket counts (classes × buckets rows) locate the bucket holding
-    each class's cut, and only the rows of that one bucket are ranked exactly.
+    Each class has a last test row, found in three counts that get finer: by the upper ``bucket_bits`` of
+    the hash, by the whole hash within that bucket, and by the tiebreak within that hash. Rows are then only
+    compared with it, so neither a class nor the table is sorted, joined or shuffled. A row without
+    class is 'treino'.
     """
-    shift = 32 - bucket_bits
-    rows = df.withColumn("_h", hash_unit(*keys, seed=seed)).withColumn("_b", F.shiftright("_h", shift))
-    counts = rows.groupBy(label, "_b").agg(F.count(F.lit(1)).alias("_c"))
-    before = Window.partitionBy(label).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(label)
-    counts = (counts.withColumn("_start", F.coalesce(F.sum("_c").over(before), F.lit(0)))
-              .withColumn("_need", F.ceil(F.lit(test) * F.sum("_c").over(whole))))
-    # Per class: the bucket where the cut falls and how many of its rows are still needed.
-    cut = (counts.filter((F.col("_start") < F.col("_need")) & (F.col("_start") + F.col("_c") >= F.col("_need")))
-           .select(label, F.col("_b").alias("_cut_b"), (F.col("_need") - F.col("_start")).alias("_cut_k")))
-    rows = rows.join(F.broadcast(cut), label, "left")
-    in_cut = rows.filter(F.col("_b") == F.col("_cut_b"))
-    ranked = in_cut.withColumn("_r", F.row_number().over(
-        Window.partitionBy(label, "_b").orderBy("_h", tiebreak))).select(*keys, "_r")
-    rows = rows.join(ranked, list(keys), "left")
-    is_test = F.coalesce(F.col("_b") < F.col("_cut_b"), F.lit(False)) | F.coalesce(F.col("_r") <= F.col("_cut_k"),
-                                                                                      F.lit(False))
-    return rows.withColumn(out, F.when(is_test, F.lit("teste")).otherwise(F.lit("treino"))) \
-        .drop("_h", "_b", "_cut_b", "_cut_k", "_r")
+    hashed = hash_unit(*keys, seed=seed)
+    # Narrow keys, to be counted three times.
+    rows = materialize(df.filter(F.col(label).isNotNull()).select(F.col(label).alias("_class"), hashed.alias("_h"), F.col(tiebreak).alias("_t")))
+    rows = rows.withColumn("_b", F.shiftright("_h", 32 - bucket_bits))
+    needed = rows.groupBy("_class").agg(F.ceil(F.lit(test) * F.count("*")).alias("_need"))
+    for step in ("_b", "_h", "_t"):
+        counts = rows.groupBy("_class", step).agg(F.count("*").alias("_c"))
+        upto = F.sum("_c").over(Window.partitionBy("_class").orderBy(step))
+        ends = counts.withColumn("_upto", upto).join(needed, "_class").filter((F.col("_upto") >= F.col("_need")) & (F.col("_upto") - F.col("_c") < F.col("_need")))
+        needed = materialize(ends.select("_class", F.col(step).alias(f"_last{step}"), *(c for c in needed.columns if c.startswith("_last")),
+                                         (F.col("_need") - F.col("_upto") + F.col("_c")).alias("_need")))
+        rows = rows.join(F.broadcast(needed.select(F.col("_class").alias("_k"), F.col(f"_last{step}"))), F.col("_class") == F.col("_k"))  # a row for each class
+        rows = rows.filter(F.col(step) == F.col(f"_last{step}")).select("_class", "_h", "_b", "_t")
+    last = F.broadcast(needed.select(F.col("_class").alias("_k"), F.struct(F.col("_last_h").alias("h"), F.col("_last_t").alias("t")).alias("_last")))
+    placed = df.withColumn("_place", F.struct(hashed.alias("h"), F.col(tiebreak).alias("t"))).join(last, F.col(label) == F.col("_k"), "left")
+    is_test = F.coalesce(F.col("_place") <= F.col("_last"), F.lit(False))
+    return placed.withColumn(out, F.when(is_test, F.lit("teste")).otherwise(F.lit("treino"))).drop("_place", "_k", "_last")
 
 
 @dataclass

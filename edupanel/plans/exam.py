@@ -25,11 +25,24 @@ from edupanel.operators import aggregates as agg
 from edupanel.session import materialize, scratch_path
 from edupanel.sources import tables as T
 from edupanel.sources.gazetteer import Region, load_region
-from edupanel.sources.sinks import replace_periods, write_by_period, write_table
+from edupanel.sources.releases import read_release, release_table
+from edupanel.sources.sinks import write_table
+from edupanel.sources.text_files import declare, read_as_declared, unreadable_cells
 
 YEARS = (2013, 2022)
 SCORES = ("nu_nota_cn", "nu_nota_ch", "nu_nota_lc", "nu_nota_mt")
 
+#: The exam files' columns. The year is also in the name of a file.
+EXAM_COLUMNS = declare(
+    "nu_inscricao long, nu_ano int, in_treineiro int, tp_escola int, tp_st_conclusao int, tp_dependencia_adm_esc int, tp_cor_raca int, "
+    "co_municipio_residencia long, co_municipio_esc long, co_municipio_prova long, "
+    "no_municipio_residencia string, no_municipio_esc string, no_municipio_prova string, "
+    "tp_presenca_cn int, tp_presenca_ch int, tp_presenca_lc int, tp_presenca_mt int, "
+    "nu_nota_cn double, nu_nota_ch double, nu_nota_lc double, nu_nota_mt double, nu_nota_redacao double, "
+    "q001 string, q002 string, q005 string, q006 string, q025 string",
+    nu_ano=lambda: first_year("source_file"),
+)
+
 CURATED_COLUMNS = (
     "nu_inscricao", "ano", "no_municipio_residencia", "no_municipio_esc", "no_municipio_prova",
     "co_municipio_esc", "tp_dependencia_adm_esc", "tp_escola", "in_treineiro", "tp_st_conclusao",
@@ -65,30 +78,44 @@ def exam_year(df: DataFrame) -> Column:
     return F.coalesce(F.col("nu_ano"), first_year(F.col("source_file")))
 
 
-def select_delivered_rows(raw: DataFrame, years: tuple[int, int] | None = YEARS) -> DataFrame:
-    """Candidate rows with ``ano``: ``.txt`` rows only for years without ``.csv`` rows, practice flag
-    availability per year attached as ``_year_has_flag``. Exact repeats are still present."""
-    ext = file_extension(F.col("source_file"))
+def candidate_rows(raw: DataFrame, years: tuple[int, int] | None = YEARS) -> DataFrame:
+    """Rows of exam data files with ``ano`` and whether they come from a ``.csv`` file (``_csv``)."""
     rows = (raw.filter(is_candidate_file(F.col("source_file")))
             .withColumn("ano", exam_year(raw).cast("int"))
-            .withColumn("_csv", ext == "csv"))
-    if years is not None:
-        rows = rows.filter(F.col("ano").between(*years))
-    per_kind = rows.groupBy("ano", "_csv").agg(F.max(F.col("in_treineiro").isNotNull()).alias("_flag"))
-    per_year = per_kind.groupBy("ano").agg(
-        F.max("_csv").alias("_year_has_csv"),
-        F.max_by("_flag", "_csv").alias("_year_has_flag"),
-    )
+            .withColumn("_csv", file_extension(F.col("source_file")) == "csv"))
+    return rows if years is None else rows.filter(F.col("ano").between(*years))
+
+
+def flags_by_kind(rows: DataFrame) -> DataFrame:
+    """For each year and kind of file, whether any row carries the practice flag."""
+    return rows.groupBy("ano", "_csv").agg(F.max(F.col("in_treineiro").isNotNull()).alias("_flag"))
+
+
+def with_year_rules(rows: DataFrame, per_kind: DataFrame) -> DataFrame:
+    """Rows from ``.txt`` files only for years without ``.csv`` rows; ``_year_has_flag`` tells whether those that count carry the practice flag."""
+    per_year = per_kind.groupBy("ano").agg(F.max("_csv").alias("_year_has_csv"), F.max_by("_flag", "_csv").alias("_year_has_flag"))
     # One row per year: a broadcast of a table bounded by the calendar.
     rows = rows.join(F.broadcast(per_year), "ano", "inner")
     return rows.filter(F.col("_csv") | ~F.col("_year_has_csv"))
 
 
+def select_delivered_rows(raw: DataFrame, years: tuple[int, int] | None = YEARS) -> DataFrame:
+    """The rows that count for their year, exact repeats included."""
+    rows = candidate_rows(raw, years)
+    return with_year_rules(rows, flags_by_kind(rows))
+
+
+def no_practice_by_flag() -> Column:
+    return F.coalesce(F.col("in_treineiro") == 0, F.lit(False))
+
+
+def no_practice_by_stage() -> Column:
+    return F.coalesce(F.col("tp_st_conclusao") != 3, F.lit(False))
+
+
 def practice_rule() -> Column:
     """Not a practice taker: the flag is 0 where the year carries it, else not still in school."""
-    by_flag = F.col("in_treineiro") == 0
-    by_stage = F.col("tp_st_conclusao") != 3
-    return F.coalesce(F.when(F.col("_year_has_flag"), by_flag).otherwise(by_stage), F.lit(False))
+    return F.when(F.col("_year_has_flag"), no_practice_by_flag()).otherwise(no_practice_by_stage())
 
 
 def all_present() -> Column:
@@ -124,12 +151,11 @@ def curate_exam_frame(raw: DataFrame, region: Region | None) -> DataFrame:
     keep = practice_rule() & all_present()
     if region is not None:
         keep = keep & in_region_any(region)
-    kept = rows.filter(keep).dropDuplicates(["nu_inscricao", "ano"])
-    return kept.select(
-        *[c for c in CURATED_COLUMNS[:19]],
-        objective_mean().alias("nota_media_obj"),
-        *decoded_labels(),
-    )
+    return curated_columns(rows.filter(keep).dropDuplicates(["nu_inscricao", "ano"]))
+
+
+def curated_columns(rows: DataFrame, *more: str) -> DataFrame:
+    return rows.select(*CURATED_COLUMNS[:19], objective_mean().alias("nota_media_obj"), *decoded_labels(), *more)
 
 
 def network_label(code: Column) -> Column:
@@ -153,8 +179,14 @@ def analysis_cohort_frame(curated: DataFrame, region: Region, extra: tuple[str,
 
 # ---------------------------------------------------------------- loading helpers
 
+def declared_exam_rows(landed: DataFrame) -> DataFrame:
+    """Landed exam rows under the declared schema, with their other columns and ``unreadable``, the columns of bad cells."""
+    declared = {d.name for d in EXAM_COLUMNS}
+    return read_as_declared(landed, EXAM_COLUMNS, keep=[c for c in landed.columns if c not in declared])
+
+
 def load_raw_exam(spark: SparkSession, root: str) -> DataFrame:
-    return T.read_table(spark, root, T.EXAM)
+    return declared_exam_rows(T.read_table(spark, root, T.EXAM)).drop("unreadable")
 
 
 def load_region_of(spark: SparkSession, root: str) -> Region:
@@ -172,19 +204,29 @@ def scored(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- jobs
 
+def release_exam_table(curated: DataFrame, table_dir: str, years: Iterable[int] | None = None) -> DataFrame:
+    """Make ``curated`` the new table by year, or replace only these ``years``, and then the consolidated one, which is returned.
+
+    A stop on the way leaves each table as it was or as it should be; running the job again completes both.
+    """
+    spark, by_year, whole = curated.sparkSession, os.path.join(table_dir, "by_year"), os.path.join(table_dir, "all")
+    release_table(curated, by_year, "ano", years)
+    release_table(read_release(spark, by_year, curated.schema, "ano").select(*CURATED_COLUMNS), whole)
+    return read_release(spark, whole, curated.schema)
+
+
 def curate_exam(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Write the regional curated exam table (by year and consolidated) and its per-file audit.
+    """Release the regional curated exam table, by year and consolidated, with audits of files and of unreadable cells.
 
     Returns the consolidated table as read back, so later steps start from storage, not lineage.
     """
     out_dir = out_dir or scratch_path(spark, "exam_curated")
-    curated = curate_exam_frame(load_raw_exam(spark, root), load_region_of(spark, root))
-    write_by_period(curated, os.path.join(out_dir, "by_year"), "ano")
-    by_year = spark.read.parquet(os.path.join(out_dir, "by_year"))
-    write_table(by_year.select(*CURATED_COLUMNS), os.path.join(out_dir, "all"))
+    rows = declared_exam_rows(T.read_table(spark, root, T.EXAM))
+    table = release_exam_table(curate_exam_frame(rows, load_region_of(spark, root)), out_dir)
     from edupanel.plans.audit import exam_file_audit
     write_table(exam_file_audit(spark, root), os.path.join(out_dir, "audit"))
-    return spark.read.parquet(os.path.join(out_dir, "all"))
+    write_table(unreadable_cells(rows), os.path.join(out_dir, "unreadable"))
+    return table
 
 
 def analysis_cohort(spark: SparkSession, root: str) -> DataFrame:
@@ -344,31 +386,20 @@ def access_band_shares(spark: SparkSession, root: str) -> DataFrame:
     return out.select("setor", "faixa", "n", agg.round_half_even(100.0 * F.col("n") / F.col("_total"), 1).alias("pct"))
 
 
-def refresh_years(spark: SparkSession, raw: DataFrame, region: Region, table_dir: str,
-                  years: tuple[int, ...]) -> None:
-    """Recompute ``years`` with the curation rules and replace only those partitions of
-    ``table_dir/by_year``, then rewrite ``table_dir/all`` from the partitioned table.
+def refresh_years(raw: DataFrame, region: Region, table_dir: str, years: tuple[int, ...]) -> DataFrame:
+    """Recompute ``years`` with the curation rules and replace only those in the released table; returns the whole table.
 
-    Each step is an overwrite through Spark's commit protocol, so rerunning after a stop gives the
-    same table as one clean run. A chosen year that yields no rows has none in the table either.
+    A chosen year that yields no rows is gone from the table.
     """
-    chosen = raw.filter(exam_year(raw).isin(*years))
-    fresh = curate_exam_frame(chosen, region)
-    replace_periods(fresh, os.path.join(table_dir, "by_year"), years)
-    by_year = spark.read.parquet(os.path.join(table_dir, "by_year"))
-    write_table(by_year.select(*CURATED_COLUMNS), os.path.join(table_dir, "all_next"))
-    # The consolidated copy is rewritten from a fresh snapshot, never read and written at once.
-    write_table(spark.read.parquet(os.path.join(table_dir, "all_next")), os.path.join(table_dir, "all"))
+    return release_exam_table(curate_exam_frame(raw.filter(exam_year(raw).isin(*years)), region), table_dir, years)
 
 
 def refresh_exam_years(spark: SparkSession, root: str, years: tuple[int, ...] = tuple(range(2017, 2023)),
                        out_dir: str | None = None) -> DataFrame:
     """Build the curated table, refresh the chosen years in place and report rows per year."""
     out_dir = out_dir or scratch_path(spark, "exam_refresh")
-    raw = load_raw_exam(spark, root)
-    region = load_region_of(spark, root)
-    write_by_period(curate_exam_frame(raw, region), os.path.join(out_dir, "by_year"), "ano")
-    refresh_years(spark, raw, region, out_dir, years)
-    table = spark.read.parquet(os.path.join(out_dir, "by_year"))
+    raw, region = load_raw_exam(spark, root), load_region_of(spark, root)
+    release_exam_table(curate_exam_frame(raw, region), out_dir)
+    table = refresh_years(raw, region, out_dir, years)
     return (table.groupBy("ano").agg(F.count(F.lit(1)).alias("participantes"))
             .select(F.col("ano").cast("int"), "participantes", F.col("ano").isin(*years).alias("refreshed")))

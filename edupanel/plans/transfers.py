@@ -26,7 +26,7 @@ from edupanel.operators.windows import forward_fill, running_product
 from edupanel.session import materialize, scratch_path
 from edupanel.sources import reports as R
 from edupanel.sources import tables as T
-from edupanel.sources.gazetteer import Region, load_region
+from edupanel.sources.gazetteer import Region, first_named, folded_gazetteer, load_region
 from edupanel.sources.sinks import write_table
 
 BASE_YEAR, BASE_MONTH = 2024, 12
@@ -70,9 +70,10 @@ def municipality_filled(data: DataFrame) -> DataFrame:
                         ["line_no", "line_id"], "line_no", "_muni")
 
 
-def mandatory_totals_frame(data: DataFrame, region: Region) -> DataFrame:
+def mandatory_totals_frame(data: DataFrame, region: Region | None) -> DataFrame:
+    """Totals by name key and year; without a region for every name that the reports use."""
     filled = municipality_filled(data).withColumn("municipio", report_name_key(F.col("_muni")))
-    kept = line_amounts(filled.filter(region.contains(F.col("municipio"))))
+    kept = line_amounts(filled.filter(F.col("municipio").isNotNull() if region is None else region.contains(F.col("municipio"))))
     return kept.groupBy("municipio", "ano").agg(F.sum("_amount").alias("total_obrig"),
                                                 F.sum("_fund").alias("total_fundeb"))
 
@@ -103,8 +104,14 @@ def beneficiaries(data: DataFrame, region: Region) -> DataFrame:
     return data.withColumn("favorecido", fav).withColumn("municipio", region.first_contained(fold(fav)))
 
 
-def voluntary_totals_frame(data: DataFrame, region: Region) -> DataFrame:
-    rows = beneficiaries(data, region)
+def beneficiaries_nationwide(data: DataFrame, names: DataFrame) -> DataFrame:
+    """Beneficiaries with the municipality they name in whole words: the first in the text, then the longest."""
+    fav = R.cell_at(F.col("idx_favorecido"))
+    return first_named(data, fold(fav), names.select("chave"), lambda: [F.col("inicio"), -F.length("chave")], whole_words=True)
+
+
+def voluntary_totals_frame(rows: DataFrame) -> DataFrame:
+    """Totals of grant lines by the municipality that `beneficiaries` found."""
     year = strip_blanks(F.try_element_at(F.col("cells"), F.lit(1))).try_cast("int")
     amount = F.when(F.col("idx_total_exato") >= 0, clean_currency(R.cell_at(F.col("idx_total_exato")))) \
         .otherwise(F.lit(0).cast(MONEY))
@@ -113,7 +120,7 @@ def voluntary_totals_frame(data: DataFrame, region: Region) -> DataFrame:
 
 
 def voluntary_transfer_totals(spark: SparkSession, root: str) -> DataFrame:
-    out = voluntary_totals_frame(voluntary_data(spark, root), _load_region(spark, root))
+    out = voluntary_totals_frame(beneficiaries(voluntary_data(spark, root), _load_region(spark, root)))
     return out.select("municipio", "ano", F.col("total_voluntario").cast("double"))
 
 
@@ -179,7 +186,7 @@ def deflate(panel: DataFrame, factors: DataFrame, amounts: tuple[str, ...]) -> D
 def transfers_panel(spark: SparkSession, root: str, files: DataFrame | None = None) -> DataFrame:
     region = _load_region(spark, root)
     mandatory = mandatory_totals_frame(mandatory_data(spark, root, files), region)
-    voluntary = voluntary_totals_frame(voluntary_data(spark, root), region)
+    voluntary = voluntary_totals_frame(beneficiaries(voluntary_data(spark, root), region))
     factors = deflator_frame(T.read_table(spark, root, T.INFLATION))
     panel = deflate(merge_ledgers(mandatory, voluntary), factors,
                     ("total_obrig", "total_fundeb", "total_voluntario", "total_geral"))
@@ -197,6 +204,28 @@ def curate_transfers(spark: SparkSession, root: str, out_dir: str | None = None)
     return spark.read.parquet(os.path.join(out_dir, "panel"))
 
 
+AMOUNTS = ("total_obrig", "total_fundeb", "total_voluntario", "total_geral")
+
+
+def national_panel_frame(mandatory: DataFrame, voluntary: DataFrame, names: DataFrame, factors: DataFrame) -> DataFrame:
+    """Real-terms totals of all municipalities in ``names`` from totals by name key and year."""
+    # Both sides are totals by now: a row for each name and year.
+    known = merge_ledgers(mandatory, voluntary).join(names, F.col("municipio") == F.col("chave"))
+    return deflate(known, factors, AMOUNTS).select("muni_code", "nome", F.col("ano").cast("int"), *AMOUNTS)
+
+
+def national_transfers_panel(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write the municipality-by-year transfers panel of the whole country and return it."""
+    out_dir = out_dir or scratch_path(spark, "national_transfers")
+    # Of municipalities with the same folded name, the lowest code stands for all.
+    names = folded_gazetteer(T.read_table(spark, root, T.MUNICIPALITIES)).groupBy("chave").agg(
+        F.min("muni_code").alias("muni_code"), F.min_by("name", "muni_code").alias("nome")).filter(F.col("chave") != "")
+    mandatory = mandatory_totals_frame(mandatory_data(spark, root), None)
+    voluntary = voluntary_totals_frame(beneficiaries_nationwide(voluntary_data(spark, root), names))
+    write_table(national_panel_frame(mandatory, voluntary, names, deflator_frame(T.read_table(spark, root, T.INFLATION))), out_dir)
+    return spark.read.parquet(out_dir)
+
+
 def monthly_layouts(layouts: DataFrame) -> DataFrame:
     """File layouts with the places of the twelve months, or of the date and value columns."""
     def place(name: str) -> Column:

@@ -9,20 +9,23 @@ text cells are then removed, and every row goes through the same curation as any
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from edupanel.session import materialize
+
 CORRUPT = "_corrupt_record"
-DELIVERED_NAME = r"(?i)(microdados_exame_\d{4}/DADOS/[^/]+\.(csv|txt))"
 
 
 def scan_exam_csv(spark: SparkSession, paths: Sequence[str], schema: StructType, quoting: bool = True,
                   encoding: str = "ISO-8859-1") -> DataFrame:
-    """Typed scan; unparsable cells become null and malformed rows are flagged in ``_corrupt_record``."""
+    """Typed scan; unparsable cells become null and malformed rows are flagged in ``_corrupt_record``.
+
+    ``source_file`` comes from folders named ``source_file=...``, else it is the file's path.
+    """
     with_flag = StructType([*schema.fields, StructField(CORRUPT, StringType(), True)])
     reader = (spark.read.schema(with_flag).option("header", True).option("sep", ";")
               .option("encoding", encoding).option("mode", "PERMISSIVE")
@@ -32,8 +35,8 @@ def scan_exam_csv(spark: SparkSession, paths: Sequence[str], schema: StructType,
         reader = reader.option("quote", "")
     df = reader.csv(list(paths))
     df = df.withColumn("_path", F.col("_metadata.file_path"))
-    source = F.regexp_extract(F.col("_path"), DELIVERED_NAME, 1)
-    df = df.withColumn("source_file", F.when(source != "", source).otherwise(F.col("_path")))
+    if "source_file" not in df.columns:
+        df = df.withColumn("source_file", F.col("_path"))
     if not quoting:
         text = [f.name for f in schema.fields if isinstance(f.dataType, StringType) and f.name != "source_file"]
         df = df.withColumns({c: F.regexp_replace(F.col(c), r'^"+|"+$', "") for c in text})
@@ -43,13 +46,9 @@ def scan_exam_csv(spark: SparkSession, paths: Sequence[str], schema: StructType,
 def recover_unquoted(spark: SparkSession, paths: Sequence[str], schema: StructType,
                      encoding: str = "ISO-8859-1") -> DataFrame:
     """All rows of ``paths``: files with malformed rows are re-read with quoting disabled."""
-    first = scan_exam_csv(spark, paths, schema, encoding=encoding).cache()
-    # File manifest: the names of files with malformed rows.
-    broken = sorted({r[0] for r in first.filter(F.col(CORRUPT).isNotNull()).select("_path", CORRUPT).collect()})
+    # Written once, as a row is only flagged where all of its columns are read.
+    first = materialize(scan_exam_csv(spark, paths, schema, encoding=encoding))
+    broken = sorted(r[0] for r in first.filter(F.col(CORRUPT).isNotNull()).select("_path").distinct().collect())  # names of files
     good = first.filter(~F.col("_path").isin(*broken)) if broken else first
-    out = good.drop(CORRUPT, "_path")
-    if broken:
-        folders = sorted({os.path.dirname(p) for p in broken})
-        fixed = scan_exam_csv(spark, folders, schema, quoting=False, encoding=encoding).filter(F.col("_path").isin(*broken))
-        out = out.unionByName(fixed.drop(CORRUPT, "_path"))
-    return out
+    fixed = scan_exam_csv(spark, paths, schema, quoting=False, encoding=encoding).filter(F.col("_path").isin(*broken))
+    return good.drop(CORRUPT, "_path").unionByName(fixed.drop(CORRUPT, "_path"))

@@ -7,12 +7,13 @@ expressions, which keeps the region filter a hash lookup inside the scan stage (
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edupanel.functions.text import fold
+from edupanel.functions.text import fold, strip_blanks
 
 
 @dataclass(frozen=True)
@@ -52,3 +53,38 @@ def load_region(municipalities: DataFrame) -> Region:
         .collect()
     )
     return Region(tuple(r["key"] for r in rows), tuple(r["name"] for r in rows))
+
+
+#: Texts are cut into slices of up to this many characters to look for the beginnings of names.
+SLICE = 8
+
+
+def names_within(texts: DataFrame, names: DataFrame, whole_words: bool = False) -> DataFrame:
+    """Every place where a name of ``names`` (column ``chave``) stands in a ``text`` of ``texts``, from position 1 (``inicio``).
+
+    The first characters of a name must equal a slice of the text, which is an equality join, so the work
+    doesn't grow with the number of names; what is found is then compared in full. With ``whole_words`` no
+    letter or digit may touch the name. Blank names are found nowhere.
+    """
+    names = names.filter(strip_blanks("chave") != "").withColumn("_piece", F.left("chave", F.lit(SLICE)))
+    lengths = sorted(r[0] for r in names.select(F.length("_piece")).distinct().collect())  # at most SLICE rows
+    if not lengths:
+        return texts.select("text", F.lit(1).alias("inicio")).join(names.drop("_piece"), F.lit(False))
+    at = F.sequence(F.lit(1), F.greatest(F.length("text"), F.lit(1)))
+    slices = F.flatten(F.array(*[F.transform(at, lambda i: F.struct(i.alias("inicio"), F.substring("text", i, n).alias("_slice"))) for n in lengths]))
+    cut = texts.select("text").distinct().select("text", F.inline(slices))
+    found = cut.join(names, F.col("_slice") == F.col("_piece")).filter(F.substring("text", F.col("inicio"), F.length("chave")) == F.col("chave"))
+    if whole_words:
+        before = F.when(F.col("inicio") > 1, F.substring("text", F.col("inicio") - 1, 1))
+        after = F.substring("text", F.col("inicio") + F.length("chave"), 1)
+        found = found.filter(~F.concat(F.coalesce(before, F.lit("")), after).rlike(r"[\p{L}\p{N}]"))
+    # Slices of several lengths meet at a place, but a name has only one of these lengths.
+    return found.drop("_slice", "_piece")
+
+
+def first_named(rows: DataFrame, text: Column, names: DataFrame, order: Callable[[], list[Column]], whole_words: bool = False) -> DataFrame:
+    """Add ``municipio``, the name found in ``text`` that comes first by ``order`` (of ``inicio`` and the columns of ``names``); null if none is."""
+    rows = rows.withColumn("_text", text)
+    found = names_within(rows.select(F.col("_text").alias("text")), names, whole_words)
+    first = found.groupBy("text").agg(F.min_by("chave", F.struct(*order())).alias("municipio"))
+    return rows.drop("municipio").join(first, F.col("_text") == F.col("text"), "left").drop("_text", "text")

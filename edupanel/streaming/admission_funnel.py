@@ -1,7 +1,8 @@
 """Keep the municipality-by-year application funnel current as application files land.
 
-A batch touching an edition year recomputes that year's funnel from every application landed so
-far, so repeats are counted once even when their copies land in different batches.
+The query remembers which applications it has counted, so repeats count once even when their copies land
+in different batches, and adds new ones to the funnel of their year, however late they come. The
+funnel, a row for each municipality and year, is released anew after each batch.
 """
 
 from __future__ import annotations
@@ -9,33 +10,25 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from edupanel.functions.text import first_year
 from edupanel.plans import admissions as adm
 from edupanel.sources.gazetteer import Region
-from edupanel.sources.sinks import replace_periods
-from edupanel.streaming.landing import run_landing_job
+from edupanel.sources.releases import read_release, release_table
+from edupanel.streaming.landing import landing_rows, start
 
+PANEL = "municipio_candidato string, ano int, total_candidatos long, total_aprovados long, total_matriculados long, taxa_aprovacao double"
 
-def panel_dir(state_dir: str) -> str:
-    return os.path.join(state_dir, "panel")
 
-
-def ingest_admission_stream(spark: SparkSession, landing: str, schema: StructType, region: Region,
-                            state_dir: str, files_per_batch: int = 1, available_now: bool = True) -> None:
-    def year_of(batch: DataFrame) -> DataFrame:
-        return batch.withColumn("_year", first_year("source_file"))
-
-    def rebuild(bronze: DataFrame, years: list[int]) -> None:
-        rows = bronze.filter(F.col("_year").isin(*years)).drop("_year", "batch")
-        replace_periods(adm.funnel_panel(adm.regional_applications(rows, region)), panel_dir(state_dir), years)
-
-    run_landing_job(spark, landing, schema, state_dir, year_of, rebuild, files_per_batch, available_now)
+def start_admission_stream(spark: SparkSession, landing: str, schema: StructType, region: Region, state_dir: str,
+                           files_per_batch: int = 8, available_now: bool = True) -> StreamingQuery:
+    """Start the query; with ``available_now`` it stops when it has read all files in ``landing``."""
+    panel = adm.funnel_panel(adm.regional_applications(landing_rows(spark, landing, schema, files_per_batch), region))
+    writer = panel.writeStream.outputMode("complete").foreachBatch(lambda rows, _: release_table(rows, os.path.join(state_dir, "panel")))
+    return start(writer, state_dir, "panel", available_now)
 
 
 def current_panel(spark: SparkSession, state_dir: str) -> DataFrame:
-    return spark.read.parquet(panel_dir(state_dir)).select(
-        "municipio_candidato", F.col("ano").cast("int"), "total_candidatos", "total_aprovados",
-        "total_matriculados", "taxa_aprovacao")
+    """The funnel as of the files read so far."""
+    return read_release(spark, os.path.join(state_dir, "panel"), PANEL)

@@ -1,8 +1,10 @@
 """Keep the curated exam table current as exam files land.
 
-Rows are read in landing order; a batch touching a year recomputes that year from every row
-landed so far, so the per-year rules (``.txt`` only without ``.csv``, which practice flag applies)
-and the de-duplication of repeats always see the whole year, however late its rows arrive.
+Which rows of a year count depends on the whole year: ``.txt`` files count only if no ``.csv`` file has
+come, and practice takers are told by a flag that some years lack. A late file can change that for rows
+that landed long before. Two queries therefore run side by side: one keeps these facts for each year, the
+other stores every row that could count, once, with the rules it meets. The curated table is the
+stored rows under the facts known so far; nothing stored is ever rewritten.
 """
 
 from __future__ import annotations
@@ -11,31 +13,35 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from edupanel.plans import exam
 from edupanel.sources.gazetteer import Region
-from edupanel.sources.sinks import replace_periods
-from edupanel.streaming.landing import run_landing_job
+from edupanel.sources.releases import read_release, release_table
+from edupanel.streaming.landing import landing_rows, start
 
+#: What a stored row meets besides the rules that hold for every year.
+RULES = ["_csv", "_by_flag", "_by_stage"]
 
-def curated_dir(state_dir: str) -> str:
-    return os.path.join(state_dir, "curated")
 
+def start_exam_stream(spark: SparkSession, landing: str, schema: StructType, region: Region, state_dir: str,
+                      files_per_batch: int = 8, available_now: bool = True) -> list[StreamingQuery]:
+    """Start both queries; with ``available_now`` they stop when they have read all files in ``landing``."""
+    rows = exam.candidate_rows(landing_rows(spark, landing, schema, files_per_batch))
+    years = exam.flags_by_kind(rows).writeStream.outputMode("complete").foreachBatch(
+        lambda facts, _: release_table(facts, os.path.join(state_dir, "years")))
 
-def ingest_exam_stream(spark: SparkSession, landing: str, schema: StructType, region: Region, state_dir: str,
-                       files_per_batch: int = 1, available_now: bool = True) -> None:
-    def year_of(batch: DataFrame) -> DataFrame:
-        return batch.withColumn("_year", exam.exam_year(batch).cast("int"))
+    could_count = rows.withColumns({"_by_flag": exam.no_practice_by_flag(), "_by_stage": exam.no_practice_by_stage()}).filter(
+        exam.all_present() & exam.in_region_any(region) & (F.col("_by_flag") | F.col("_by_stage")))
+    once = could_count.dropDuplicates(["nu_inscricao", "ano", *RULES])
+    stored = exam.curated_columns(once, *RULES).writeStream.format("parquet").partitionBy("ano").option("path", os.path.join(state_dir, "rows"))
+    return [start(years, state_dir, "years", available_now), start(stored, state_dir, "rows", available_now)]
 
-    def rebuild(bronze: DataFrame, years: list[int]) -> None:
-        rows = bronze.filter(F.col("_year").isin(*years)).drop("_year", "batch")
-        replace_periods(exam.curate_exam_frame(rows, region), curated_dir(state_dir), years)
 
-    run_landing_job(spark, landing, schema, state_dir, year_of, rebuild, files_per_batch, available_now)
-
-
-def curated_scores(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The streamed curated table, restricted to its key and objective mean."""
-    return spark.read.parquet(curated_dir(state_dir)).select(
-        "nu_inscricao", F.col("ano").cast("int"), "nota_media_obj")
+def current_exam_table(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The curated exam table as of the files read so far."""
+    facts = read_release(spark, os.path.join(state_dir, "years"), "ano int, _csv boolean, _flag boolean")
+    rows = exam.with_year_rules(spark.read.parquet(os.path.join(state_dir, "rows")), facts)
+    kept = rows.filter(F.when(F.col("_year_has_flag"), F.col("_by_flag")).otherwise(F.col("_by_stage")))
+    return kept.dropDuplicates(["nu_inscricao", "ano"]).select(*exam.CURATED_COLUMNS)

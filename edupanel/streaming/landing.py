@@ -1,44 +1,24 @@
-"""Shared shape of the landing jobs.
-
-Each micro-batch is (1) appended to a bronze table under a folder named by its batch id, so a
-replayed batch overwrites its own earlier attempt instead of adding rows twice, and (2) used to
-find the years it touches; those years are recomputed from all bronze rows with the batch rules
-and their partitions of the curated table are replaced (dynamic partition overwrite). Progress
-is tracked in the query's checkpoint folder, so a stop and restart resumes after the last
-committed batch; rerunning a half-done batch repeats two idempotent overwrites. Late rows simply
-land in a later batch and update their own year.
+"""Continuous queries over the files that land in a folder.
+
+Progress and state of a query are kept in its checkpoint folder: after a stop it goes on behind the last
+batch that it completed. A batch costs what its own rows cost, however many have landed before.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 
-def run_landing_job(spark: SparkSession, landing: str, schema: StructType, state_dir: str,
-                    year_of: Callable[[DataFrame], DataFrame], rebuild: Callable[[DataFrame, list[int]], None],
-                    files_per_batch: int = 1, available_now: bool = True) -> None:
-    """Stream ``landing`` (Parquet files) into ``state_dir``; ``year_of`` adds ``_year`` to a batch,
-    ``rebuild(bronze, years)`` recomputes and replaces the curated partitions of those years."""
-    bronze_dir = os.path.join(state_dir, "bronze")
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        tagged = year_of(batch)
-        target = os.path.join(bronze_dir, f"batch={batch_id}")
-        tagged.write.mode("overwrite").partitionBy("_year").parquet(target)
-        landed = spark.read.parquet(target)
-        # Distinct years of one batch: bounded by the calendar.
-        years = sorted(r[0] for r in landed.select("_year").distinct().collect() if r[0] is not None)
-        if years:
-            rebuild(spark.read.parquet(bronze_dir), years)
-
-    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
-              .writeStream.foreachBatch(on_batch)
-              .option("checkpointLocation", os.path.join(state_dir, "checkpoint")))
-    stream = stream.trigger(availableNow=True) if available_now else stream.trigger(processingTime="1 minute")
-    query = stream.start()
-    if available_now:
-        query.awaitTermination()
+def landing_rows(spark: SparkSession, landing: str, schema: StructType, files_per_batch: int) -> DataFrame:
+    """The rows of Parquet files as they land, the oldest files first."""
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
+
+
+def start(writer: DataStreamWriter, state_dir: str, name: str, available_now: bool) -> StreamingQuery:
+    """Start a query that stops once it has caught up, or one that looks for new files every minute."""
+    writer = writer.option("checkpointLocation", os.path.join(state_dir, "progress", name))
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
