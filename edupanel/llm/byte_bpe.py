@@ -11,6 +11,9 @@ from __future__ import annotations
 import base64
 import json
 from collections.abc import Iterable, Iterator
+from functools import reduce
+from operator import xor
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -90,21 +93,22 @@ def encode_corpus(docs: DataFrame, ranks: dict[bytes, int], text: str = "text",
     sent = spark.sparkContext.broadcast(ranks)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text).alias("text"))
     id_type = rows.schema["id"].dataType.simpleString()
-    fields = f"block long, bucket int, lengths binary, data binary, owners array<{id_type}>"
+    fields = f"block long, bucket int, words_crc long, lengths binary, data binary, owners array<{id_type}>"
 
     def split(batches: Iterator[pa.RecordBatch], positions: bool) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId() << 32
         for k, batch in enumerate(blocks(batches, "text", block_bytes)):
             counts, places, by_bucket = _split_block(batch, buckets)
+            joined = [b"".join(words.to_pylist()) for _, words in by_bucket]
             if positions:
-                made, owned = [(-1, _pack(counts), _pack(places))], len(batch)
+                made, owned = [(-1, reduce(xor, map(crc32, joined), 0), _pack(counts), _pack(places))], len(batch)
             else:
-                made, owned = [(bucket, _pack(pc.binary_length(words).to_numpy()), zstandard.compress(b"".join(words.to_pylist()), 3)) for bucket, words in by_bucket], 0
+                made, owned = [(bucket, crc32(text), _pack(pc.binary_length(words).to_numpy()), zstandard.compress(text, 3)) for (bucket, words), text in zip(by_bucket, joined, strict=True)], 0
             if not made:
                 continue
             owners = pa.ListArray.from_arrays([0] + [owned] * len(made), batch["id"])
-            columns = [pa.array([part + k] * len(made)), *(pa.array(c, t) for c, t in zip(zip(*made, strict=True), (pa.int32(), pa.binary(), pa.binary()), strict=True)), owners]
-            yield pa.RecordBatch.from_arrays(columns, names=["block", "bucket", "lengths", "data", "owners"])
+            columns = [pa.array([part + k] * len(made)), *(pa.array(c, t) for c, t in zip(zip(*made, strict=True), (pa.int32(), pa.int64(), pa.binary(), pa.binary()), strict=True)), owners]
+            yield pa.RecordBatch.from_arrays(columns, names=["block", "bucket", "words_crc", "lengths", "data", "owners"])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding, known = encoder(sent.value), {}
@@ -118,14 +122,15 @@ def encode_corpus(docs: DataFrame, ranks: dict[bytes, int], text: str = "text",
                 ids = pa.array([known[w] for w in words], pa.list_(pa.int32()))
                 lengths.append(_pack(pc.list_value_length(ids).to_numpy()))
                 data.append(_pack(ids.flatten().to_numpy()))
-            yield pa.RecordBatch.from_arrays([batch["block"], batch["bucket"], pa.array(lengths, pa.binary()), pa.array(data, pa.binary()), batch["owners"]], names=batch.schema.names)
+            yield pa.RecordBatch.from_arrays([batch["block"], batch["bucket"], batch["words_crc"], pa.array(lengths, pa.binary()), pa.array(data, pa.binary()), batch["owners"]], names=batch.schema.names)
 
     def reassemble(block: pa.Table) -> pa.Table:
         block = block.sort_by("bucket")
         lengths, data = block["lengths"].to_pylist(), block["data"].to_pylist()
         counts, places = _unpack(lengths[0]), _unpack(data[0])
         sizes = np.concatenate([np.zeros(1, np.int64), *map(_unpack, lengths[1:])])
-        if block["bucket"][0].as_py() >= 0 or len(sizes) != places.max(initial=-1) + 2:
+        # The checksum of the words at the positions must be that of the encoded words.
+        if block["bucket"][0].as_py() >= 0 or reduce(xor, block["words_crc"].to_pylist()) or len(sizes) != places.max(initial=-1) + 2:
             raise ValueError("the documents came in other batches when they were read again")
         flat = np.concatenate([np.zeros(0, np.int64), *map(_unpack, data[1:])]).astype(np.int32)
         words = pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), pa.array(flat)).take(pa.array(places))

@@ -48,6 +48,9 @@ class _OpenWindows:
 
     def place(self, piece: tuple, size: int) -> list[tuple]:
         """Put a piece where it leaves the least room; return the pieces of a sequence that is done by this."""
+        if size == self.length:  # needs no window
+            self.made += 1
+            return [(*piece, self.made - 1, 0)]
         done: list[tuple] = []
         at = bisect_left(self.by_room, (size, -1))
         if at < len(self.by_room):

@@ -7,6 +7,7 @@ running time, never the verdict.
 
 from __future__ import annotations
 
+import math
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -81,17 +82,27 @@ def text_rules(text: str = "text") -> list[Rule]:
     ]
 
 
-def order_rules(sample: DataFrame, rules: list[Rule]) -> list[Rule]:
-    """The rules by documents rejected in a second, most first, as timed on ``sample``.
+def order_rules(sample: DataFrame, rules: list[Rule], runs: int = 3) -> list[Rule]:
+    """The rules by documents rejected for their cost, most first, as measured on ``sample``.
 
-    Rules that reject nothing come last, the cheapest first.
+    A rule costs what the fastest of ``runs`` jobs takes longer than one that applies no rule, to the next power of
+    two, so that chance doesn't change the order. Rules that reject nothing come last, the cheapest first.
     """
+
+    def fastest(rejects: Column) -> tuple[float, int]:
+        times = []
+        for _ in range(runs):
+            began = time.perf_counter()
+            rejected = sample.agg(F.count_if(rejects)).first()[0]
+            times.append(time.perf_counter() - began)
+        return min(times), rejected
+
+    idle, _ = fastest(F.col(sample.columns[0]).isNull())
     ranks = {}
     for rule in rules:
-        began = time.perf_counter()
-        rejected = sample.agg(F.count_if(rule.rejects)).first()[0]
-        spent = time.perf_counter() - began
-        ranks[rule.name] = (-rejected / spent, spent)
+        spent, rejected = fastest(rule.rejects)
+        cost = 2.0 ** round(math.log2(max(spent - idle, idle / 8)))
+        ranks[rule.name] = (-rejected / cost, cost, rule.name)
     return sorted(rules, key=lambda rule: ranks[rule.name])
 
 

@@ -7,11 +7,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 import pyarrow as pa
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from edupanel.llm.byte_bpe import decode_corpus, encode_corpus, encoder, read_ranks
 from edupanel.llm.chat_examples import read_learned, read_turns, reply_examples
-from edupanel.llm.packing import pack_documents
+from edupanel.llm.packing import _OpenWindows, pack_documents
 from edupanel.llm.sharding import balanced_shards
 from edupanel.llm.text_blocks import pretoken_offsets, text_bytes, words_between
 
@@ -97,3 +98,18 @@ def test_each_reply_is_learned_once(spark):
         assert [tuple(t) for t in made[-1].turns] == own and made[-1].is_last
         assert [r.learned for r in made][: sum(r == "assistant" for r, _ in own)] == [t for r, t in own if r == "assistant"]
         assert all(own[: len(r.turns)] == [tuple(t) for t in r.turns] for r in made)
+
+
+def test_full_pieces_leave_the_open_windows_alone():
+    windows = _OpenWindows(length=8, most=1)
+    assert windows.place(("a",), 3) == []
+    assert windows.place(("b",), 8) == [("b", 1, 0)]
+    assert windows.place(("c",), 5) == [("a", 0, 0), ("c", 0, 3)]
+
+
+def test_documents_that_change_between_readings_are_refused(spark, ranks):
+    # Made up for the test: every reading finds another word, but as many as before.
+    fresh = F.udf(lambda _: f"word {10**9 + int.from_bytes(os.urandom(3))}")
+    docs = spark.range(20).select(F.col("id").alias("doc_id"), fresh("id").alias("text"))
+    with pytest.raises(Exception, match="when they were read again"):
+        encode_corpus(docs, ranks).collect()
