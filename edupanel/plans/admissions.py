@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from edupanel.functions import codebooks as cb
 from edupanel.functions.text import APPROVED_TEXTS, ENROLLED_TEXTS, first_year, fold, truthy_flag, upper_trim
 from edupanel.operators.aggregates import round_half_even
-from edupanel.session import materialize, scratch_path
+from edupanel.session import materialize, scratch_path, shared
 from edupanel.sources import tables as T
 from edupanel.sources.gazetteer import Region, load_region
+from edupanel.sources.releases import read_release, release_table
 from edupanel.sources.sinks import write_by_period, write_table
 
 STUDY_YEARS = (2014, 2023)
@@ -65,9 +66,9 @@ def regional_applications(raw: DataFrame, region: Region) -> DataFrame:
                     truthy_flag("matricula_txt", ENROLLED_TEXTS).alias("is_matriculado")))
 
 
-def funnel_panel(micro: DataFrame) -> DataFrame:
-    """Applications, approvals, enrolments and approval rate per municipality and year."""
-    return (micro.groupBy("municipio_candidato", "ano")
+def funnel_panel(micro: DataFrame, *more: str) -> DataFrame:
+    """Applications, approvals, enrolments and approval rate per municipality and year, and by ``more`` columns."""
+    return (micro.groupBy("municipio_candidato", "ano", *more)
             .agg(F.count(F.lit(1)).alias("total_candidatos"),
                  F.sum("is_aprovado").cast("long").alias("total_aprovados"),
                  F.sum("is_matriculado").cast("long").alias("total_matriculados"))
@@ -79,6 +80,7 @@ def load(spark: SparkSession, root: str) -> tuple[DataFrame, Region]:
     return raw, load_region(T.read_table(spark, root, T.MUNICIPALITIES))
 
 
+@shared
 def admission_panel(spark: SparkSession, root: str) -> DataFrame:
     raw, region = load(spark, root)
     return materialize(funnel_panel(regional_applications(raw, region)))
@@ -101,6 +103,42 @@ def curate_admissions(spark: SparkSession, root: str, out_dir: str | None = None
         "municipio_candidato", "ano", "total_candidatos", "total_aprovados", "total_matriculados", "taxa_aprovacao")
 
 
+# ---------------------------------------------------------------- releases
+
+TOTALS = ("total_candidatos", "total_aprovados", "total_matriculados")
+
+
+def panel_editions(raw: DataFrame, region: Region, editions: range) -> DataFrame:
+    """The funnel as known at the start of each edition's year, with what has changed since the edition before.
+
+    An application counts from the first edition after its first copy landed. Each is counted once, and the
+    editions are running totals of these counts.
+    """
+    landed = raw.groupBy("application_id").agg(F.min("landed_at").alias("_landed"))
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("_landed") / 86400).cast("int"))  # in UTC, whatever the session's zone
+    since = F.greatest(F.year(day) + 1, F.lit(editions.start))
+    new = funnel_panel(regional_applications(raw, region).join(landed, "application_id").withColumn("edicao", since), "edicao")
+    grid = new.select("municipio_candidato", "ano").distinct().select("*", F.explode(F.sequence(F.lit(editions.start), F.lit(editions.stop - 1))).alias("edicao"))
+    counts = grid.join(new, ["municipio_candidato", "ano", "edicao"], "left").fillna(0, list(TOTALS))
+    upto = Window.partitionBy("municipio_candidato", "ano").orderBy("edicao")  # a row for each edition
+    known = counts.select("edicao", "municipio_candidato", "ano", *[F.sum(t).over(upto).alias(t) for t in TOTALS], *[F.col(t).alias(f"_new_{t}") for t in TOTALS])
+    is_new = F.col("total_candidatos") == F.col("_new_total_candidatos")
+    revised = F.lit(False)
+    for t in TOTALS:
+        revised = revised | (F.col(f"_new_{t}") > 0)
+    return known.filter("total_candidatos > 0").select(
+        "edicao", "municipio_candidato", "ano", *TOTALS, F.col("_new_total_candidatos").alias("novos_candidatos"),
+        F.when(is_new, "novo").when(revised, "revisto").otherwise("igual").alias("situacao"))
+
+
+def admission_panel_releases(spark: SparkSession, root: str, editions: range = range(2015, 2028), out_dir: str | None = None) -> DataFrame:
+    """Release the editions of the funnel together; readers see all of them or those of the run before."""
+    out_dir = out_dir or scratch_path(spark, "admission_editions")
+    panel = panel_editions(*load(spark, root), editions)
+    release_table(panel, out_dir, "edicao")
+    return read_release(spark, out_dir, panel.schema, "edicao").select(panel.columns)
+
+
 # ---------------------------------------------------------------- quotas
 
 def competition_type(micro: DataFrame) -> Column:

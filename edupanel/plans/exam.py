@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from edupanel.functions import codebooks as cb
 from edupanel.functions.text import first_year, fold
 from edupanel.operators import aggregates as agg
-from edupanel.session import materialize, scratch_path
+from edupanel.session import materialize, scratch_path, shared
 from edupanel.sources import tables as T
 from edupanel.sources.gazetteer import Region, load_region
 from edupanel.sources.releases import read_release, release_table
@@ -193,9 +193,18 @@ def load_region_of(spark: SparkSession, root: str) -> Region:
     return load_region(T.read_table(spark, root, T.MUNICIPALITIES))
 
 
-def cohort(spark: SparkSession, root: str, extra: tuple[str, ...] = ()) -> DataFrame:
+#: Curated columns that some reports need besides those of the cohort.
+EXTRA_COLUMNS = ("q001", "q002")
+
+
+@shared
+def written_cohort(spark: SparkSession, root: str) -> DataFrame:
     region = load_region_of(spark, root)
-    return materialize(analysis_cohort_frame(curate_exam_frame(load_raw_exam(spark, root), region), region, extra))
+    return materialize(analysis_cohort_frame(curate_exam_frame(load_raw_exam(spark, root), region), region, EXTRA_COLUMNS))
+
+
+def cohort(spark: SparkSession, root: str, extra: tuple[str, ...] = ()) -> DataFrame:
+    return written_cohort(spark, root).select(*COHORT_COLUMNS, *extra)
 
 
 def scored(spark: SparkSession, root: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from edupanel.functions.money import MONEY, clean_currency, dot_decimal_cell, zero_cell
 from edupanel.functions.text import fold, report_name_key, strip_blanks
 from edupanel.operators.windows import forward_fill, running_product
-from edupanel.session import materialize, scratch_path
+from edupanel.session import materialize, scratch_path, shared
 from edupanel.sources import reports as R
 from edupanel.sources import tables as T
 from edupanel.sources.gazetteer import Region, first_named, folded_gazetteer, load_region
@@ -183,6 +183,7 @@ def deflate(panel: DataFrame, factors: DataFrame, amounts: tuple[str, ...]) -> D
     return joined.withColumns({a: F.col(a).cast("double") * f for a in amounts}).drop("fator")
 
 
+@shared
 def transfers_panel(spark: SparkSession, root: str, files: DataFrame | None = None) -> DataFrame:
     region = _load_region(spark, root)
     mandatory = mandatory_totals_frame(mandatory_data(spark, root, files), region)

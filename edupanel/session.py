@@ -5,6 +5,10 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import SparkSession
 
@@ -64,3 +68,36 @@ def materialize(df):
     path = scratch_path(spark, "stage")
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+_shared_results: ContextVar[dict | None] = ContextVar("shared_results", default=None)
+
+
+@contextmanager
+def share_results() -> Iterator[None]:
+    """Within this block, functions marked `shared` compute each of their results once.
+
+    For reports that build on the same tables, which would otherwise each curate them anew.
+    """
+    before = _shared_results.get()
+    token = _shared_results.set({} if before is None else before)
+    try:
+        yield
+    finally:
+        _shared_results.reset(token)
+
+
+def shared(function: Callable) -> Callable:
+    """Mark a function of a session and further arguments whose written result can serve several reports."""
+
+    @wraps(function)
+    def once(spark: SparkSession, *args, **options):
+        kept = _shared_results.get()
+        if kept is None:
+            return function(spark, *args, **options)
+        key = (function.__module__, function.__qualname__, args, tuple(sorted(options.items())))
+        if key not in kept:
+            kept[key] = function(spark, *args, **options)
+        return kept[key]
+
+    return once

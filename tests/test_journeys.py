@@ -98,3 +98,14 @@ def test_places_of_clustered_municipalities(spark):
     places = spark.createDataFrame([(2, "AÇU", True, 3.0, 4.0, "b"), (1, "Açu", True, 1.0, 2.0, None), (3, "Longe", False, 0.0, 0.0, None)],
                                    "muni_code long, name string, in_region boolean, lat double, lon double, note string")
     assert [tuple(r) for r in typology.attach_places(typed, places).collect()] == [("ACU", "Açu", 1.0, 2.0, None, 1)]
+
+
+def test_extra_seats_go_by_score(spark):
+    applications = [(i, 2016, 2015, "U", "DIREITO", 0, 0) for i in range(1, 9)] + [(20, 2016, 2015, "U", "DIREITO", 1, 0), (21, 2016, 2015, "U", "LETRAS", 0, 0)]
+    table = spark.createDataFrame(applications, "application_id long, ano int, ano_exame int, nome_ies string, curso string, is_aprovado int, is_matriculado int")
+    # Applications 1 and 2 have equal scores, 7 none, and 8 no participant.
+    links = spark.createDataFrame([(i, i) for i in (*range(1, 8), 20, 21)], "application_id long, nu_inscricao long")
+    scores = spark.createDataFrame([(i, 2015, s) for i, s in ((1, 600.0), (2, 600.0), (3, 700.0), (4, 500.0), (5, 650.0), (6, 400.0), (7, None), (20, 900.0), (21, 900.0))], PEOPLE.replace("municipio string, rede string, ", ""))
+    seats = spark.createDataFrame([(2016, "U", "Direito ", 7), (2016, "U", "direito", 3)], "ano int, nome_ies string, nome_curso string, vagas int")
+    found = journeys.extra_seats_frame(table, scores, links, seats)
+    assert sorted(map(tuple, found.collect())) == [(1, 50), (2, 50), (3, 10), (4, 50), (5, 25)]

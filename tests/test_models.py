@@ -42,7 +42,7 @@ def test_ridge_has_the_closed_form(models):
 
 
 def test_metrics_of_the_test_rows(spark, models, data_root, monkeypatch):
-    monkeypatch.setattr(modelling, "ScoreModels", lambda *_: models)
+    monkeypatch.setattr(modelling, "score_models", lambda *_: models)
     root = os.path.join(data_root, "sf0.001")
     found = {r["modelo"]: r for r in modelling.model_test_metrics(spark, root).collect()}
     x, y = matrix(models.test)
