@@ -97,16 +97,16 @@ def read_as_declared(rows: DataFrame, declared: Sequence[Declared], keep: Sequen
     cells are null and readable. Other columns go, but for those in ``keep``.
     """
     from_text = "cells" in rows.columns and "names" in rows.columns
-    stored = {f.name: f.dataType.simpleString() for f in rows.schema.fields}
+    stored = {f.name: f.dataType for f in rows.schema.fields}
+    types = rows.select(*[F.lit(None).cast(d.type).alias(d.name) for d in declared]).schema
     columns, unreadable = [], []
     for d in declared:
-        plain_type = F.lit(None).cast(d.type)
         if from_text:
             value, present = cell(d.name), F.array_contains("names", d.name)
         elif d.name not in stored:
             columns.append(d.missing().alias(d.name))
             continue
-        elif rows.select(plain_type.alias("x")).schema["x"].dataType == rows.schema[d.name].dataType:
+        elif stored[d.name] == types[d.name].dataType:
             columns.append(F.col(d.name))
             continue
         else:
