@@ -22,7 +22,7 @@ PANEL = "municipio_candidato string, ano int, total_candidatos long, total_aprov
 
 
 def start_admission_stream(spark: SparkSession, landing: str, schema: StructType, region: Region, state_dir: str,
-                           files_per_batch: int = 8, available_now: bool = True) -> StreamingQuery:
+                           files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Start the query; with ``available_now`` it stops when it has read all files in ``landing``."""
     panel = adm.funnel_panel(adm.regional_applications(landing_rows(spark, landing, schema, files_per_batch), region))
     writer = panel.writeStream.outputMode("complete").foreachBatch(lambda rows, _: release_table(rows, os.path.join(state_dir, "panel")))

@@ -2,6 +2,9 @@
 
 Progress and state of a query are kept in its checkpoint folder: after a stop it goes on behind the last
 batch that it completed. A batch costs what its own rows cost, however many have landed before.
+
+Each batch also has a fixed cost, for its state and its release. Batches are therefore filled up to a size: a
+backlog in many small files takes as few of them as one in large files.
 """
 
 from __future__ import annotations
@@ -13,9 +16,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 
-def landing_rows(spark: SparkSession, landing: str, schema: StructType, files_per_batch: int) -> DataFrame:
-    """The rows of Parquet files as they land, the oldest files first."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
+#: Bytes of the files in a batch.
+BATCH_SIZE = 1 << 30
+
+
+def landing_rows(spark: SparkSession, landing: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+    """The rows of Parquet files as they land, the oldest files first; a batch reads up to `BATCH_SIZE`, or so many files."""
+    limit = {"maxBytesPerTrigger": BATCH_SIZE} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
+    return spark.readStream.schema(schema).options(**limit).parquet(landing)
 
 
 def start(writer: DataStreamWriter, state_dir: str, name: str, available_now: bool) -> StreamingQuery:

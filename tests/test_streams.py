@@ -73,3 +73,15 @@ def test_admission_stream(spark, root, tmp_path):
     admission_funnel.start_admission_stream(spark, landing, raw.schema, region, state).awaitTermination()
     whole = admissions.funnel_panel(admissions.regional_applications(raw, region))
     assert sorted(map(str, admission_funnel.current_panel(spark, state).select(whole.columns).collect())) == sorted(map(str, whole.collect()))
+
+
+def batches_with_rows(queries):
+    for query in queries:
+        query.awaitTermination()
+    return [sum(p["numInputRows"] > 0 for p in query.recentProgress) for query in queries]
+
+
+def test_many_small_application_files_are_one_batch(spark, root, tmp_path):
+    raw, region = admissions.load(spark, root)
+    raw.limit(60).repartition(20).write.parquet(str(tmp_path / "landing"))
+    assert batches_with_rows([admission_funnel.start_admission_stream(spark, str(tmp_path / "landing"), raw.schema, region, str(tmp_path / "state"))]) == [1]
