@@ -26,7 +26,7 @@ RULES = ["_csv", "_by_flag", "_by_stage"]
 
 
 def start_exam_stream(spark: SparkSession, landing: str, schema: StructType, region: Region, state_dir: str,
-                      files_per_batch: int = 8, available_now: bool = True) -> list[StreamingQuery]:
+                      files_per_batch: int | None = None, available_now: bool = True) -> list[StreamingQuery]:
     """Start both queries; with ``available_now`` they stop when they have read all files in ``landing``."""
     rows = exam.candidate_rows(landing_rows(spark, landing, schema, files_per_batch))
     years = exam.flags_by_kind(rows).writeStream.outputMode("complete").foreachBatch(

@@ -85,3 +85,9 @@ def test_many_small_application_files_are_one_batch(spark, root, tmp_path):
     raw, region = admissions.load(spark, root)
     raw.limit(60).repartition(20).write.parquet(str(tmp_path / "landing"))
     assert batches_with_rows([admission_funnel.start_admission_stream(spark, str(tmp_path / "landing"), raw.schema, region, str(tmp_path / "state"))]) == [1]
+
+
+def test_many_small_exam_files_are_one_batch(spark, root, tmp_path):
+    raw, region = spark.read.parquet(f"{root}/exam_records.parquet"), exam.load_region_of(spark, root)
+    raw.limit(60).repartition(20).write.parquet(str(tmp_path / "landing"))
+    assert batches_with_rows(exam_ingest.start_exam_stream(spark, str(tmp_path / "landing"), raw.schema, region, str(tmp_path / "state"))) == [1, 1]
