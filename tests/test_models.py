@@ -198,3 +198,22 @@ def test_approximate_quantiles_keep_their_rank(spark, monkeypatch):
 def test_correlation_of_constant_values_is_null(spark):
     for rows in ([(1.0, 2.0)] * 4, [(1.0, 2.0)]):
         assert correlation_test(spark.createDataFrame(rows, "a double, b double"), "a", "b").first()["r"] is None
+
+
+def test_trees_on_counted_cells():
+    """Made-up cells: the first feature matters most, the second only where the first is 1; nothing was drawn from the last cell."""
+    bins = np.array([[0, 0], [0, 1], [1, 0], [1, 1], [2, 1]], np.uint8)
+    count, total = np.array([2.0, 2, 3, 1, 0]), np.array([2.0, 2, 30, 14, 0])
+    found = forests.tree_predictions(bins, count, total, 1, [0, 1, 30])
+    assert np.allclose(found, [[6] * 5, [1, 1, 11, 11, 11], [1, 1, 10, 14, 14]])
+    assert np.allclose(forests.tree_predictions(bins, count, total, 2, [30]), [[1, 1, 11, 11, 11]])
+
+
+def test_cross_validated_errors_equal_those_of_fitted_forests(spark):
+    rows = spark.range(3000).selectExpr("id", "int(id % 3) as fold", "double(hash(id) % 5) as a", "double(hash(id, 1) % 2) as b", "double(hash(id, 2) % 100) / 50 as noise")
+    rows = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(rows.selectExpr("*", "a * a + 3 * a * b + noise as y")).cache()
+    found = forests.cross_validated_errors(rows, "y", "features", "fold", ["id"], [2, 10], [1, 3, 30], [1, 2])
+    assert len(found) == 3 * 2 * 3 * 2
+    fitted = RandomForestRegressor(labelCol="y", numTrees=10, maxDepth=30, featureSubsetStrategy="all", seed=1).fit(rows.filter("fold <> 0"))
+    errors = forests.smaller_forest_errors(fitted, rows.filter("fold = 0"), "y", [10], [1, 3, 30])
+    assert all(found[0, t, d, 1] == pytest.approx(error, rel=0.03) for (t, d), error in errors.items())
