@@ -46,7 +46,7 @@ def predicted(spark: SparkSession, root: str) -> DataFrame:
     vec = VectorAssembler(inputCols=list(FEATURES), outputCol="_features")
     data = vec.transform(indexer.transform(rows))
     forest = RandomForestClassifier(featuresCol="_features", labelCol="_label", numTrees=100, maxDepth=8,
-                                    maxBins=128, seed=42).fit(data.filter(F.col("conjunto") == "treino"))
+                                    maxBins=128, seed=42, cacheNodeIds=True).fit(data.filter(F.col("conjunto") == "treino"))
     back = IndexToString(inputCol="prediction", outputCol="categoria_prevista", labels=indexer.labels)
     return materialize(back.transform(forest.transform(data)).drop("_features", "rawPrediction", "probability"))
 

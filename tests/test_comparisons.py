@@ -8,7 +8,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from edupanel.plans import admissions, comparisons, results
+from edupanel.plans import admissions, comparisons, exam, results
+from edupanel.session import share_results
 from edupanel.sources.gazetteer import Region
 
 
@@ -87,6 +88,18 @@ def test_saved_results_are_read_back_alike(spark, monkeypatch):
     assert tuple(results.write_result_tables(spark, "").drop("caminho").first()) == ("texts", 3, 3, True)
 
 
+def test_reports_saved_together_curate_once(spark, monkeypatch):
+    calls = []
+    for module, name in ((exam, "curate_exam_frame"), (admissions, "regional_applications")):
+        monkeypatch.setattr(module, name, lambda *_, name=name: calls.append(name) or spark.range(3))
+    for module, name in ((exam, "load_raw_exam"), (exam, "load_region_of")):
+        monkeypatch.setattr(module, name, lambda *_: None)
+    monkeypatch.setattr(admissions, "load", lambda *_: (None, None))
+    with share_results():
+        tables = [step(spark, "") for step in (exam.regional_exam, admissions.region_microdata) * 2]
+    assert [t.count() for t in tables] == [3] * 4 and calls == ["curate_exam_frame", "regional_applications"]
+
+
 def test_region_finds_the_first_name_in_list_order(spark):
     region = Region(("PIRA", "ASPIRA"), ("Pira", "Aspira"))
     rows = spark.createDataFrame([("ASPIRANTE",), ("NADA",), (None,)], "t string")
