@@ -4,6 +4,7 @@ import itertools
 import os
 
 from edupanel.plans import deliveries, exam
+from edupanel.sources import text_files
 from edupanel.sources.text_files import declare, describe_text_files, read_as_declared, unreadable_cells
 from edupanel.sources.unions import common_type, union_relaxed
 
@@ -37,6 +38,19 @@ def test_form_of_the_files_does_not_change_the_applications(spark, tmp_path):
     assert all(r == results[0] for r in results)
 
 
+def test_files_of_many_kinds_are_read_alike_in_few_scans(spark, tmp_path, monkeypatch):
+    for i, row in enumerate(APPLICATIONS):
+        write(f"{tmp_path}/{i}.csv", [row], list(row), ";|"[i % 2], "latin-1")
+    scans = lambda table: table._jdf.queryExecution().optimizedPlan().toString().count("Relation [_c")
+    by_kind = deliveries.mixed_admission_table(spark, str(tmp_path))
+    # The values' places are known before any row is read, so that none is looked up.
+    assert scans(by_kind) == 3 and "array_position" not in by_kind._jdf.queryExecution().optimizedPlan().toString()
+    monkeypatch.setattr(text_files, "MOST_SCANS", 2)
+    together = deliveries.mixed_admission_table(spark, str(tmp_path))
+    assert scans(together) == 2 and sorted(map(tuple, together.collect())) == sorted(map(tuple, by_kind.collect()))
+    assert by_kind.count() == 3
+
+
 def test_encoding_is_judged_on_the_whole_file(spark, tmp_path):
     rows = [{"a": "x" * 50, "b": "y"}] * 2000
     write(str(tmp_path / "latin.csv"), [*rows, {"a": "ã", "b": ""}], ["a", "b"], "|", "latin-1")
