Shuffle numbers instead of names in seat_expansion_outlook

Symptom: seat_expansion_outlook shuffled about four times as much as it read.
Evidence: Over 0.10 GB it wrote 418 MB of shuffle data. Names of institutions and courses went through every join and grouping, and the region's applications were shuffled and saved with all their columns.
Fix: Applications get the number of their offering as soon as they are matched, and only that travels on. The funnel and the new approvals come from one pass over the region's applications, which reads only the columns it needs and saves no copy.
Effect: at 1 GB of input CPU 931 -> 741 s, shuffle 4.09 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.67 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 470 -> 453 MB; at 6 GB of input CPU 3988 -> 3052 s, shuffle 25.00 -> 15.88 GB, spill 0.00 -> 0.00 GB, read 4.77 -> 4.00 GB, longest task 27 -> 27 s, peak JVM execution memory of a task 639 -> 671 MB; with hot keys, at 1 GB of input CPU 906 -> 669 s, shuffle 4.08 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.67 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 470 -> 453 MB.

@@ -149,29 +149,39 @@ def extra_seats_frame(applications: DataFrame, scores: DataFrame, links: DataFra
     score get none.
     """
     keys = ["ano", "nome_ies", "curso"]
-    offers = materialize(seats.groupBy("ano", "nome_ies", upper_trim("nome_curso").alias("curso")).agg(F.sum("vagas").cast("long").alias("vagas")))
+    offers = seats.groupBy("ano", "nome_ies", upper_trim("nome_curso").alias("curso")).agg(F.sum("vagas").cast("long").alias("vagas"))
+    offers = materialize(offers.withColumn("oferta", F.monotonically_increasing_id()))
     extra = [F.floor(F.col("vagas") * e / 100) for e in EXPANSIONS]
     most = offers.agg(F.max(extra[-1])).first()[0] or 0
     marks = scores.filter(F.col("nota_media_obj").isNotNull()).select("nu_inscricao", F.col("ano").alias("ano_exame"), "nota_media_obj")
-    scored = (applications.filter("is_aprovado = 0").join(offers.select(keys), keys, "left_semi").join(links, "application_id")
-              .join(marks, ["nu_inscricao", "ano_exame"]).groupBy("application_id", *keys).agg(F.max("nota_media_obj").alias("_score")))
+    # Once an application has the number of its offering, names of institutions and courses need not be shuffled any more.
+    wanted = (applications.filter("is_aprovado = 0").join(links, "application_id").join(offers, keys)
+              .select("application_id", "nu_inscricao", "ano_exame", "oferta", "vagas"))
+    scored = wanted.join(marks, ["nu_inscricao", "ano_exame"]).groupBy("application_id", "oferta", "vagas").agg(F.max("nota_media_obj").alias("_score"))
     # With a fixed bound on the place, tasks drop what can't get a seat before the offerings are put together.
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.col("_score").desc(), "application_id"))
-    ranked = scored.withColumn("_place", place).filter(F.col("_place") <= most).join(offers, keys)
+    place = F.row_number().over(Window.partitionBy("oferta").orderBy(F.col("_score").desc(), "application_id"))
+    ranked = scored.withColumn("_place", place).filter(F.col("_place") <= most)
     smallest = F.coalesce(*[F.when(F.col("_place") <= n, F.lit(e)) for e, n in zip(EXPANSIONS, extra)])
     return ranked.select("application_id", smallest.alias("expansao")).filter(F.col("expansao").isNotNull())
 
 
-def seat_expansion_outlook(spark: SparkSession, root: str) -> DataFrame:
-    """Approval per municipality and year if every offering had 10, 25 or 50 percent more seats."""
-    raw, region = adm.load(spark, root)
-    people = exam.curate_exam_frame(exam.load_raw_exam(spark, root), None)
-    taken = extra_seats_frame(dated_applications(raw), people, participant_links(T.read_table(spark, root, T.REGISTRATIONS)), T.read_table(spark, root, T.SEATS))
-    micro = materialize(adm.regional_applications(raw, region).filter(F.col("ano").between(*adm.STUDY_YEARS)))
+def expansion_panel(micro: DataFrame, taken: DataFrame) -> DataFrame:
+    """The funnel of the applications ``micro`` for each of ``EXPANSIONS``, with those that get one of the seats ``taken``."""
     keys = ["municipio_candidato", "ano"]
-    new = micro.join(taken, "application_id").groupBy(*keys).agg(*[F.count_if(F.col("expansao") <= e).alias(f"_{e}") for e in EXPANSIONS])
-    panel = adm.funnel_panel(micro).join(new, keys, "left")
+    # One funnel for each expansion that first gives a seat, and one for applications without; their sums make the panel.
+    parts = adm.funnel_panel(micro.join(taken, "application_id", "left"), "expansao")
+    new = [F.sum(F.when(F.col("expansao") <= e, F.col("total_candidatos"))).alias(f"_{e}") for e in EXPANSIONS]
+    panel = parts.groupBy(*keys).agg(*[F.sum(t).alias(t) for t in ("total_candidatos", "total_aprovados")], *new)
     options = F.inline(F.array(*[F.struct(F.lit(e).alias("expansao"), F.coalesce(f"_{e}", F.lit(0)).cast("long").alias("novos_aprovados")) for e in EXPANSIONS]))
     rows = panel.select(*keys, "total_candidatos", "total_aprovados", options)
     return rows.select(*keys, "expansao", "total_candidatos", "total_aprovados", "novos_aprovados",
                        ((F.col("total_aprovados") + F.col("novos_aprovados")) / F.col("total_candidatos")).alias("taxa_aprovacao"))
+
+
+def seat_expansion_outlook(spark: SparkSession, root: str) -> DataFrame:
+    """Approval per municipality and year if every offering had 10, 25 or 50 percent more seats."""
+    raw, region = adm.load(spark, root)
+    people = exam.curate_exam_frame(exam.load_raw_exam(spark, root), None)
+    taken = extra_seats_frame(dated_applications(raw), people, participant_links(T.read_table(spark, root, T.REGISTRATIONS)), T.read_table(spark, root, T.SEATS))
+    micro = adm.regional_applications(raw, region).filter(F.col("ano").between(*adm.STUDY_YEARS))
+    return expansion_panel(micro, taken)

@@ -109,3 +109,30 @@ def test_extra_seats_go_by_score(spark):
     seats = spark.createDataFrame([(2016, "U", "Direito ", 7), (2016, "U", "direito", 3)], "ano int, nome_ies string, nome_curso string, vagas int")
     found = journeys.extra_seats_frame(table, scores, links, seats)
     assert sorted(map(tuple, found.collect())) == [(1, 50), (2, 50), (3, 10), (4, 50), (5, 25)]
+
+
+def exchanges(table):
+    """Lines of the plan that tell how rows are dealt out by key."""
+    return [line for line in table._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hashpartitioning" in line]
+
+
+def test_extra_seats_shuffle_no_names(spark):
+    # Application 1 has two participants and counts with the better score; offerings without a name match nothing.
+    table = spark.createDataFrame([(1, 2016, 2015, "U", "DIREITO", 0), (2, 2016, 2015, "U", "DIREITO", 0), (3, 2016, 2015, None, "DIREITO", 0), (4, 2016, 2015, "U", None, 0)],
+                                  "application_id long, ano int, ano_exame int, nome_ies string, curso string, is_aprovado int")
+    links = spark.createDataFrame([(1, 1), (1, 5), (2, 2), (3, 3), (4, 4)], "application_id long, nu_inscricao long")
+    scores = spark.createDataFrame([(i, 2015, s) for i, s in ((1, 400.0), (2, 500.0), (3, 900.0), (4, 900.0), (5, 600.0))], "nu_inscricao long, ano int, nota_media_obj double")
+    seats = spark.createDataFrame([(2016, "U", "Direito", 4), (2016, None, "Direito", 40), (2016, "U", None, 40), (2017, "U", "Direito", None)], "ano int, nome_ies string, nome_curso string, vagas int")
+    found = journeys.extra_seats_frame(table, scores, links, seats)
+    assert exchanges(found) and not any("nome_ies" in line for line in exchanges(found))
+    assert sorted(map(tuple, found.collect())) == [(1, 25), (2, 50)]
+
+
+def test_expansions_add_to_the_funnel(spark):
+    micro = spark.createDataFrame([(1, "Vila", 2016, 0, 0), (2, "Vila", 2016, 0, 0), (3, "Vila", 2016, 1, 1), (4, "Vila", 2016, 0, 0), (5, "Açu", 2017, 1, 0)],
+                                  "application_id long, municipio_candidato string, ano int, is_aprovado int, is_matriculado int")
+    taken = spark.createDataFrame([(1, 10), (2, 50), (9, 10)], "application_id long, expansao int")
+    rows = journeys.expansion_panel(micro, taken).collect()
+    assert sorted(map(tuple, rows)) == [("Açu", 2017, e, 1, 1, 0, 1.0) for e in (10, 25, 50)] + [
+        ("Vila", 2016, 10, 4, 1, 1, 0.5), ("Vila", 2016, 25, 4, 1, 1, 0.5), ("Vila", 2016, 50, 4, 1, 2, 0.75)]
+    assert journeys.expansion_panel(micro.limit(0), taken).count() == 0
