Stop building useless cover tree levels in op2_embedding_dedup

Symptom: The tasks that compare blocks of vectors took far longer than all others in op2_embedding_dedup.
Evidence: Over 51,282 vectors, comparing took 41 of the seconds spent in tasks, with a median task of 3.6 s and a longest of 4 s. On two blocks of 3,900 vectors, 0.75 of 1.03 s went into building tree levels that were then dropped, as nearly every vector was a node of its own.
Fix: A level is given up as soon as its nodes are more than half of the points that they cover, from 64 nodes on, not only when they are half of all points. Trees decide only what can be skipped, so results stay the same.
Effect: at 0.6 GB of input CPU 381 -> 254 s, shuffle 0.68 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 12 -> 4 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 11511 -> 4867 s, shuffle 38.56 -> 38.57 GB, spill 0.00 -> 0.00 GB, read 2.57 -> 2.57 GB, longest task 211 -> 162 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 0.6 GB of input CPU 356 -> 299 s, shuffle 0.50 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -23,6 +23,8 @@ from edupanel.session import materialize
 BLOCK, PIVOTS, ROWS = 4096, 64, 1024
 #: A level stays in a tree if it has at most this part of the nodes of the one below.
 USEFUL = 0.5
+#: Points after which a level is given up if its nodes so far are too many for the points they cover.
+TRIAL = 128
 #: Added to bounds, for the rounding of distances.
 SLACK = 1e-6
 
@@ -48,7 +50,7 @@ def cover_levels(points: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.nd
         while True:
             if k == len(chosen):
                 far = np.flatnonzero(near > radius)
-                if not len(far) or len(chosen) >= n * USEFUL:
+                if not len(far) or len(chosen) >= min(n, max(TRIAL, n - len(far))) * USEFUL:
                     break
                 chosen.append(far[0])
             distance = _distances(points, points[chosen[k]][None])[:, 0]

@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from edupanel.llm import minhash_dedup
+from edupanel.llm import embedding_dedup, minhash_dedup
 from edupanel.llm.components import connected_components
 from edupanel.llm.embedding_dedup import cover_levels, linked_pairs, similar_vectors
 from edupanel.llm.minhash_dedup import near_duplicates
@@ -73,6 +73,31 @@ def test_cover_tree_loses_no_pair():
     assert found == set(zip(*(i.tolist() for i in np.nonzero(x @ y.T >= 0.9)), strict=True))
 
 
+def test_levels_without_clusters_are_given_up_early(monkeypatch):
+    measured = []
+    monkeypatch.setattr(embedding_dedup, "_distances", lambda x, y, distances=embedding_dedup._distances: measured.append(len(y)) or distances(x, y))
+    random = np.random.default_rng(6)
+    x = unit(random.normal(size=(2000, 64)))
+    assert [len(nodes) for nodes, _, _ in cover_levels(x)] == [1, 2000] and len(measured) < 100
+    clusters = unit(np.repeat(x[:200], 10, axis=0) + random.normal(0, 0.01, (2000, 64)))
+    kept = [len(nodes) for nodes, _, _ in cover_levels(clusters)]
+    monkeypatch.setattr(embedding_dedup, "TRIAL", len(x))  # never early
+    assert kept == [len(nodes) for nodes, _, _ in cover_levels(clusters)] and len(kept) > 2
+
+
+def test_similar_vectors_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "BLOCK", 40)
+    random = np.random.default_rng(5)
+    x = np.repeat(random.normal(size=(12, 4)), 20, axis=0) + random.normal(0, 0.2, (240, 4))  # clusters, so trees have several levels
+    x = np.vstack([x, x[:9], x[:9] * 2])
+    near = unit(x) @ unit(x).T >= 0.9
+    label = smallest_reached(range(len(x)), lambda a, b: near[a, b])
+    # Five vectors of another length share an id, and none is like another.
+    rows = [(k, v.tolist()) for k, v in enumerate(x)] + [(999, [float(i == k) for i in range(5)]) for k in range(5)]
+    found = similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted(map(tuple, found)) == [(k, int(near[k].sum()) - 1, label[k], label[k] == k) for k in range(len(x))] + [(999, 0, 999, True)] * 5
+
+
 def test_similar_vectors_equal_brute_force(spark):
     random = np.random.default_rng(2)
     x = random.normal(size=(30, 6))
